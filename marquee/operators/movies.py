@@ -158,7 +158,7 @@ def scan_movie_csv(feed: DataFrame) -> DataFrame:
     has_f3 = F.length(F.regexp_extract(line, SCAN_LINE, 4)) > 0
     f3 = F.regexp_extract(line, SCAN_LINE, 5)
     return lines.select(
-        "offset",
+        *_keep(feed),
         strict_long(unquote_scan_field(f1)).alias("movieId"),
         unquote_scan_field(f2).alias("title"),
         F.when(has_f3, unquote_scan_field(f3)).alias("genre"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+def ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     top = df.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -22,7 +22,7 @@ def top_movies(summary: DataFrame, n: int = 10, min_count: int = 20) -> DataFram
         "average", F.col("ratingTotal") / F.col("ratingCount")
     )
     order = [F.col("average").desc(), F.col("ratingCount").desc(), F.col("movieId").asc()]
-    return _ranked(rated, order, n).select(
+    return ranked(rated, order, n).select(
         "rank", "movieId", "title", "year", "ratingCount", "ratingTotal", "average"
     )
 
@@ -41,7 +41,7 @@ def genre_totals(rows: DataFrame) -> DataFrame:
 
 def top_genres(rows: DataFrame, n: int = 10) -> DataFrame:
     order = [F.col("ratingCount").desc(), F.col("genre").asc()]
-    return _ranked(genre_totals(rows), order, n).select("rank", "genre", "ratingCount", "ratingTotal")
+    return ranked(genre_totals(rows), order, n).select("rank", "genre", "ratingCount", "ratingTotal")
 
 
 def genre_rating_summary(rows: DataFrame) -> DataFrame:
@@ -63,4 +63,4 @@ def user_activity(ratings: DataFrame, since: int | None = None) -> DataFrame:
 def active_users(ratings: DataFrame, since: int, n: int = 10) -> DataFrame:
     """The ``n`` users with most ratings since ``since``; ties by user id."""
     order = [F.col("ratingCount").desc(), F.col("userId").asc()]
-    return _ranked(user_activity(ratings, since), order, n).select("rank", "userId", "ratingCount", "lastTimestamp")
+    return ranked(user_activity(ratings, since), order, n).select("rank", "userId", "ratingCount", "lastTimestamp")

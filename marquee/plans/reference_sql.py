@@ -60,5 +60,12 @@ def compose(name: str) -> str:
 def reference_sql() -> dict[str, str]:
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
     out = {n: compose(n) for n in names if n not in HELPERS}
+    # Streaming jobs whose final state equals a batch query.
     out["rating_summary_stream"] = compose("rating_summary")
+    out["summary_incremental_run"] = compose("rating_summary")
+    out["summary_table_stream"] = compose("summary_changelog_latest")
+    out["word_count_stream"] = compose("word_count")
+    out["stream_top_movies"] = compose("top_movies")
+    out["stream_top_genres"] = compose("top_genres")
+    out["stream_active_user_feed"] = compose("active_user_feed")
     return out
