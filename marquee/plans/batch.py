@@ -20,36 +20,36 @@ SUMMARY_AS_OF = "2026-02-15 00:00:00"
 
 
 def movie_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movies.scan_movie_csv(read_feed(spark, data_dir, "movie_feed").select("offset", "value"))
+    return movies.scan_movie_csv(read_feed(spark, data_dir, "movie_feed", ["offset", "value"]))
 
 
 def movie_lines_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir, "movie_feed").select("offset", "value")
+    feed = read_feed(spark, data_dir, "movie_feed", ["offset", "value"])
     return movies.parse_movie_lines_compat(feed).rows
 
 
 def movie_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir, "movie_feed").select("offset", "value")
+    feed = read_feed(spark, data_dir, "movie_feed", ["offset", "value"])
     return movies.parse_movie_lines_clean(feed).rows
 
 
 def rating_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir, "rating_feed").select("offset", "value")
+    feed = read_feed(spark, data_dir, "rating_feed", ["offset", "value"])
     return ratings.parse_ratings_strict(feed).rows
 
 
 def rating_lines_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir, "rating_feed").select("offset", "value")
+    feed = read_feed(spark, data_dir, "rating_feed", ["offset", "value"])
     return ratings.parse_ratings_lenient(feed)
 
 
 def enriched_json_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir, "enriched_feed").select("offset", "key", "value")
+    feed = read_feed(spark, data_dir, "enriched_feed", ["offset", "key", "value"])
     return summaries.import_enriched(feed).rows
 
 
 def summary_json_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir, "summary_feed").select("offset", "key", "value")
+    feed = read_feed(spark, data_dir, "summary_feed", ["offset", "key", "value"])
     return summaries.import_summaries(feed).rows
 
 
@@ -58,25 +58,25 @@ def summary_json_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_ratings(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
     cols = ["offset", "value"] + (["ingest_ts"] if with_arrival else [])
-    return ratings.parse_ratings_strict(read_feed(spark, data_dir, "rating_feed").select(*cols)).rows
+    return ratings.parse_ratings_strict(read_feed(spark, data_dir, "rating_feed", [*cols])).rows
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned current catalog: per movie, its highest-offset standard-CSV line."""
-    feed = read_feed(spark, data_dir, "movie_feed").select("offset", "value")
+    feed = read_feed(spark, data_dir, "movie_feed", ["offset", "value"])
     return movies.current_catalog(movies.parse_movie_lines_clean(feed).rows)
 
 
 def compat_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup catalog of the stream jobs: per movie, its highest-offset line as the
     original parser reads it."""
-    feed = read_feed(spark, data_dir, "movie_feed").select("offset", "value")
+    feed = read_feed(spark, data_dir, "movie_feed", ["offset", "value"])
     return movies.current_catalog(movies.parse_movie_lines_compat(feed).rows)
 
 
 def enriched_rows(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
     cols = ["offset", "key", "value"] + (["ingest_ts"] if with_arrival else [])
-    return summaries.import_enriched(read_feed(spark, data_dir, "enriched_feed").select(*cols)).rows
+    return summaries.import_enriched(read_feed(spark, data_dir, "enriched_feed", [*cols])).rows
 
 
 def keyed_enriched_rows(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
@@ -104,12 +104,12 @@ def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir, "movie_feed").select("offset", "ingest_ts", "value")
+    feed = read_feed(spark, data_dir, "movie_feed", ["offset", "ingest_ts", "value"])
     return movies.catalog_versions(movies.parse_movie_lines_clean(feed).rows)
 
 
 def enrich_asof_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir, "movie_feed").select("offset", "ingest_ts", "value")
+    feed = read_feed(spark, data_dir, "movie_feed", ["offset", "ingest_ts", "value"])
     versions = movies.parse_movie_lines_compat(feed).rows
     return enrich.enrich_as_of(strict_ratings(spark, data_dir, with_arrival=True), versions)
 
@@ -178,15 +178,15 @@ def movie_rating_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.count_words(read_feed(spark, data_dir, "text_feed").select("value"))
+    return words.count_words(read_feed(spark, data_dir, "text_feed", ["value"]))
 
 
 def word_count_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.count_words(read_feed(spark, data_dir, "text_feed").select("value"), compat=True)
+    return words.count_words(read_feed(spark, data_dir, "text_feed", ["value"]), compat=True)
 
 
 def word_heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.heavy_hitters(read_feed(spark, data_dir, "text_feed").select("value"))
+    return words.heavy_hitters(read_feed(spark, data_dir, "text_feed", ["value"]))
 
 
 # --- rating store -----------------------------------------------------------------------
@@ -199,6 +199,6 @@ def rating_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingested_store_rows(spark: SparkSession, data_dir: str, with_movie: bool = True) -> DataFrame:
     """What the streaming ingest leaves in the store after the whole rating feed, in
     one batch: lenient parse, row key, latest offset per key."""
-    feed = read_feed(spark, data_dir, "rating_feed").select("offset", "ingest_ts", "value")
+    feed = read_feed(spark, data_dir, "rating_feed", ["offset", "ingest_ts", "value"])
     keyed = store.keyed_ratings(ratings.parse_ratings_lenient(feed), with_movie)
     return movies.latest_by_key(keyed, "row_key", "write_seq").select("row_key", "uid", "mid", "rt")

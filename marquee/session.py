@@ -59,3 +59,16 @@ def checked_broadcast(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """
     size = df.select(F.sum(string_bytes(df)).alias("b")).first()["b"] or 0
     return F.broadcast(df) if size <= max_bytes else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input came in fewer partitions than there
+    are cores (an unsplittable file), so per-row parsing does not run on one core.
+
+    Inputs that already arrive in enough partitions (any large table) are returned as
+    they are, without a shuffle. Counting partitions plans the scan but runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -7,15 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schemas import FEEDS
+from marquee.session import spread
 
 
 def feed_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one feed table. Column pruning and filters reach the Parquet scan."""
-    return spark.read.schema(FEEDS[name]).parquet(feed_path(data_dir, name))
+def read_feed(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Batch read of one feed table with its fixed schema.
+
+    With ``columns`` the scan reads only those columns and is spread over the cluster
+    when the files arrive in fewer partitions than there are cores; filters written
+    later still reach the Parquet scan.
+    """
+    df = spark.read.schema(FEEDS[name]).parquet(feed_path(data_dir, name))
+    if columns is None:
+        return df
+    return spread(df.select(*columns))
 
 
 def stream_feed(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

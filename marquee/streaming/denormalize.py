@@ -17,7 +17,7 @@ from marquee.functions.codecs import delimited_record, key_to_long, long_to_key,
 from marquee.operators.movies import parse_movie_lines_compat
 from marquee.operators.ratings import parse_ratings_strict
 from marquee.schemas import ENRICHED
-from marquee.session import checked_broadcast
+from marquee.session import checked_broadcast, spread
 from marquee.sources import topics
 from marquee.sources.feeds import stream_feed
 from marquee.streaming import runner
@@ -68,7 +68,7 @@ def catalog_publish(
     rejected = quarantine(rejects_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         parsed = parse_movie_lines_compat(batch)
         rejected.write(parsed.rejects, batch_id)
         records = parsed.rows.select(
@@ -136,7 +136,7 @@ def rating_denormalize(
     rejected = quarantine(rejects_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         joined, rejects = enrich_batch(batch, catalog)
         rejected.write(rejects, batch_id)
         topics.write_batch(enriched_records(joined), out_topic, batch_id)
@@ -173,7 +173,7 @@ def live_enrichment(
     rejected = quarantine(rejects_path)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         movies = parse_movie_lines_compat(batch.filter(F.col("kind") == "movie").select("offset", "value"))
         catalog.write(movies.rows.select("movieId", "title", "year", "genres", F.col("offset").alias("seq")), batch_id)
         ratings = batch.filter(F.col("kind") == "rating").select("offset", "value")

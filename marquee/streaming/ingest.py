@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import ratings as rating_ops
 from marquee.operators.store import keyed_ratings
-from marquee.session import checked_broadcast
+from marquee.session import checked_broadcast, spread
 from marquee.sources.feeds import stream_feed
 from marquee.streaming import runner
 from marquee.streaming.keyed_store import KeyedLog
@@ -58,7 +58,7 @@ def rating_ingest(
     feed = stream_feed(spark, source_dir, topic, max_files_per_trigger).select("offset", "ingest_ts", "value")
     keyed = keyed_ratings(rating_ops.parse_ratings_lenient(feed), with_movie)
     store = rating_store(store_path)
-    writer = keyed.writeStream.foreachBatch(lambda batch, batch_id: store.write(batch, batch_id))
+    writer = keyed.writeStream.foreachBatch(lambda batch, batch_id: store.write(spread(batch), batch_id))
     if interval is None:
         return runner.run_bounded(writer, checkpoint, None)
     return runner.start(writer, checkpoint, interval)
@@ -83,7 +83,7 @@ def enriched_rating_ingest(
     store, rejected = enriched_store(store_path), quarantine(rejects_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         parsed = rating_ops.parse_ratings_strict(batch)
         rejected.write(parsed.rejects, batch_id)
         movies = checked_broadcast(catalog.current(spark).select("movieId", "title", "year", "genres"), max_broadcast_bytes)

@@ -17,6 +17,7 @@ from marquee.functions.codecs import long_to_key, to_json_with_nulls
 from marquee.operators.movies import latest_by_key
 from marquee.operators.summaries import SUMMARY_OUT, import_enriched, import_summaries, summarize_by_key
 from marquee.schemas import SUMMARY
+from marquee.session import spread
 from marquee.sources import topics
 from marquee.streaming import runner
 from marquee.streaming.ingest import quarantine
@@ -90,7 +91,7 @@ def summary_table_stream(
     rejected = quarantine(rejects_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         parsed = import_summaries(batch)
         rejected.write(parsed.rejects, batch_id)
         rows = parsed.rows.select(
