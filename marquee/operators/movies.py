@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import drop_trailing_cr, split_keep_inner, strict_long
-from marquee.operators import Parsed
+from marquee.operators import Parsed, split_parsed
 from marquee.operators.scan import next_value_by_key
 
 # --- shared -----------------------------------------------------------------------
@@ -27,9 +27,7 @@ def _catalog_lines(feed: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _split(parsed: DataFrame, ok: str, keep: list[str], out: list[str]) -> Parsed:
-    rows = parsed.filter(F.col(ok)).select(*keep, *out)
-    rejects = parsed.filter(~F.col(ok)).select("offset", "value")
-    return Parsed(rows, rejects)
+    return split_parsed(parsed, ok, keep, out)
 
 
 def _keep(feed: DataFrame) -> list[str]:
@@ -66,7 +64,7 @@ def parse_movie_lines_compat(feed: DataFrame) -> Parsed:
         strict_long(F.get(fields, 0)).alias("movieId"),
         title.alias("title"),
         year.alias("year"),
-        normalize_genres(F.element_at(fields, -1)).alias("genres"),
+        normalize_genres(F.get(fields, n - 1)).alias("genres"),
         (n >= 3).alias("_fields_ok"),
     ).withColumn("_ok", F.col("_fields_ok") & F.col("movieId").isNotNull())
     return _split(parsed, "_ok", _keep(feed), ["movieId", "title", "year", "genres"])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import finite_float, strict_long
-from marquee.operators import Parsed
+from marquee.operators import Parsed, split_parsed, where_packed
 
 
 def parse_ratings_strict(feed: DataFrame) -> Parsed:
@@ -35,10 +35,7 @@ def parse_ratings_strict(feed: DataFrame) -> Parsed:
         & F.col("rating").isNotNull()
         & F.col("timestamp").isNotNull()
     )
-    parsed = parsed.withColumn("_ok", ok)
-    rows = parsed.filter("_ok").select(*keep, "userId", "movieId", "rating", "timestamp")
-    rejects = parsed.filter(~F.col("_ok")).select("offset", "value")
-    return Parsed(rows, rejects)
+    return split_parsed(parsed.withColumn("_ok", ok), "_ok", keep, ["userId", "movieId", "rating", "timestamp"])
 
 
 def parse_ratings_lenient(feed: DataFrame) -> DataFrame:
@@ -57,7 +54,7 @@ def parse_ratings_lenient(feed: DataFrame) -> DataFrame:
         F.get(fields, 1).alias("mid"),
         finite_float(F.get(fields, 2)).alias("rt"),
     )
-    return parsed.filter(F.col("rt").isNotNull() & F.col("mid").isNotNull())
+    return where_packed(parsed, F.col("rt").isNotNull() & F.col("mid").isNotNull(), [*keep, "uid", "mid", "rt"])
 
 
 def epoch_millis(ts: Column) -> Column:

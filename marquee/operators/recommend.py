@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.codecs import is_finite
-from marquee.operators import Parsed
+from marquee.operators import Parsed, split_parsed
 from marquee.session import checked_broadcast
 
 PLAIN_DIGITS = r"^[0-9]+\z"
@@ -42,13 +42,9 @@ def training_ratings(cells: DataFrame, group: list[str] | None = None) -> Parsed
     )
     ok = F.col("userId").isNotNull() & F.col("movieId").isNotNull() & is_finite(F.col("rt"))
     flagged = typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    pairs = (
-        flagged.filter("_ok")
-        .groupBy(*group, "userId", "movieId")
-        .agg(F.avg(F.col("rt").cast("double")).alias("rating"))
-    )
-    rejects = flagged.filter(~F.col("_ok")).select("uid", "mid", "rt")
-    return Parsed(pairs, rejects)
+    split = split_parsed(flagged, "_ok", group, ["userId", "movieId", "rt"], ("uid", "mid", "rt"))
+    pairs = split.rows.groupBy(*group, "userId", "movieId").agg(F.avg(F.col("rt").cast("double")).alias("rating"))
+    return Parsed(pairs, split.rejects)
 
 
 def fit(

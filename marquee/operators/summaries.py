@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.codecs import bind_json, is_finite, key_to_long
-from marquee.operators import Parsed
+from marquee.operators import Parsed, split_parsed
 from marquee.operators.movies import latest_by_key
 from marquee.operators.scan import running_by_key
 from marquee.session import checked_broadcast
@@ -45,12 +45,9 @@ def import_enriched(feed: DataFrame) -> Parsed:
     keep = [c for c in feed.columns if c not in ("key", "value")]
     decoded = feed.select("*", record.alias("_r"), ok.alias("_bound"))
     good = F.col("_bound") & F.col("_r.rating").isNotNull() & is_finite(F.col("_r.rating"))
-    decoded = decoded.withColumn("_ok", good)
-    rows = decoded.filter("_ok").select(
-        *keep, key_to_long(F.col("key")).alias("key_id"), *[F.col(f"_r.{n}").alias(n) for n, _ in ENRICHED_FIELDS]
-    )
-    rejects = decoded.filter(~F.col("_ok")).select("offset", "value")
-    return Parsed(rows, rejects)
+    decoded = decoded.withColumn("_ok", good).withColumn("key_id", key_to_long(F.col("key")))
+    out = ["key_id", *[F.col(f"_r.{n}").alias(n) for n, _ in ENRICHED_FIELDS]]
+    return split_parsed(decoded, "_ok", keep, out)
 
 
 def import_summaries(feed: DataFrame) -> Parsed:
@@ -60,14 +57,9 @@ def import_summaries(feed: DataFrame) -> Parsed:
     keep = [c for c in feed.columns if c not in ("key", "value")]
     tombstone = F.col("value").isNull()
     decoded = feed.select("*", record.alias("_r"), (ok | tombstone).alias("_ok"), tombstone.alias("tombstone"))
-    rows = decoded.filter("_ok").select(
-        *keep,
-        key_to_long(F.col("key")).alias("key_id"),
-        "tombstone",
-        *[F.col(f"_r.{n}").alias(n) for n, _ in SUMMARY_FIELDS],
-    )
-    rejects = decoded.filter(~F.col("_ok")).select("offset", "value")
-    return Parsed(rows, rejects)
+    decoded = decoded.withColumn("key_id", key_to_long(F.col("key")))
+    out = ["key_id", "tombstone", *[F.col(f"_r.{n}").alias(n) for n, _ in SUMMARY_FIELDS]]
+    return split_parsed(decoded, "_ok", keep, out)
 
 
 def _latest_non_null(c: str, order: str) -> Column:
