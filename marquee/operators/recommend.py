@@ -9,6 +9,8 @@ works blockwise as well.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,9 +49,22 @@ def training_ratings(cells: DataFrame, group: list[str] | None = None) -> Parsed
     return Parsed(pairs, split.rejects)
 
 
+class RatingModel(NamedTuple):
+    """ALS factors of mean-centred ratings, and the mean to add back to a score."""
+
+    factors: ALSModel
+    mean: float
+
+
 def fit(
-    training: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.1, seed: int = 42
-) -> ALSModel:
+    training: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.5, seed: int = 42
+) -> RatingModel:
+    """Fit ALS on ratings centred on their global mean.
+
+    ALS has no bias term, so regularization pulls the factors towards a score of 0;
+    centring makes it pull towards the mean rating instead, which is what a sparse
+    user or movie should be predicted."""
+    mean = training.select(F.avg("rating")).first()[0] or 0.0
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -61,13 +76,19 @@ def fit(
         coldStartStrategy="drop",
         nonnegative=False,
     )
-    return als.fit(training)
+    centred = training.withColumn("rating", F.col("rating") - F.lit(mean))
+    return RatingModel(als.fit(centred), mean)
 
 
-def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict(model: RatingModel, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with a ``prediction`` column on the rating scale."""
+    scored = model.factors.transform(pairs)
+    return scored.withColumn("prediction", F.col("prediction") + F.lit(model.mean))
+
+
+def score_pairs(model: RatingModel, pairs: DataFrame) -> DataFrame:
     """The model's score for each given pair, next to the pair's rating."""
-    scored = model.transform(pairs)
-    return scored.select(
+    return predict(model, pairs).select(
         F.col("userId").cast("bigint").alias("userId"),
         F.col("movieId").cast("bigint").alias("movieId"),
         "rating",
@@ -75,30 +96,26 @@ def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
     )
 
 
-def best_movies_per_user(model: ALSModel, k: int) -> DataFrame:
-    recs = model.recommendForAllUsers(k)
+def best_movies_per_user(model: RatingModel, k: int) -> DataFrame:
+    recs = model.factors.recommendForAllUsers(k)
     return recs.select("userId", F.posexplode("recommendations").alias("pos", "rec")).select(
         F.col("userId").cast("bigint").alias("userId"),
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("rec.movieId").cast("bigint").alias("movieId"),
-        F.col("rec.rating").cast("float").alias("score"),
+        (F.col("rec.rating") + F.lit(model.mean)).cast("float").alias("score"),
     )
 
 
-def best_users_per_movie(model: ALSModel, k: int) -> DataFrame:
-    recs = model.recommendForAllItems(k)
+def best_users_per_movie(model: RatingModel, k: int) -> DataFrame:
+    recs = model.factors.recommendForAllItems(k)
     return recs.select("movieId", F.posexplode("recommendations").alias("pos", "rec")).select(
         F.col("movieId").cast("bigint").alias("movieId"),
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("rec.userId").cast("bigint").alias("userId"),
-        F.col("rec.rating").cast("float").alias("score"),
+        (F.col("rec.rating") + F.lit(model.mean)).cast("float").alias("score"),
     )
 
 
-def rmse(scored: DataFrame, prediction: F.Column) -> F.Column:
-    return F.sqrt(F.avg(F.pow(F.col("rating") - prediction, 2)))
-
-
 def holdout_rmse(training: DataFrame, test: DataFrame, **als_params) -> DataFrame:
     """Error of the model on held-out pairs against predicting the training mean.
 
@@ -107,11 +124,10 @@ def holdout_rmse(training: DataFrame, test: DataFrame, **als_params) -> DataFram
         training.select("movieId").distinct(), "movieId", "left_semi"
     )
     model = fit(training, **als_params)
-    mean = training.select(F.avg("rating")).scalar()
-    scored = model.transform(known)
+    scored = predict(model, known)
     return scored.agg(
         F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(model.mean), 2))).alias("baseline_rmse"),
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),
     )
 
