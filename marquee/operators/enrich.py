@@ -64,7 +64,8 @@ def enrich_as_of(
         "timestamp",
     )
     merged = v.unionByName(r)
-    chunk = F.floor(F.unix_micros(F.col("_t").cast("timestamp")) / F.lit(chunk_seconds * 1_000_000))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    chunk = F.floor(F.timestamp_diff("SECOND", epoch, F.col("_t")) / F.lit(chunk_seconds))
     carried = running_by_key(
         merged, "movieId", ["_t", "_kind", "_ord"], chunk, last_non_null={"_current": F.col("_version")}
     )

@@ -4,7 +4,11 @@ A window partitioned by a key alone puts every row of a hot key (say, the most r
 movie) into one task. These helpers split each key's rows into chunks that are
 contiguous in the scan order (for example ``offset // 2**20``), run the window per
 (key, chunk), and carry what the earlier chunks contribute through a small table of
-per-chunk totals. The rows of one window partition are then bounded by the chunk size.
+per-chunk totals, read off the last row of each chunk. The rows of one window
+partition are then bounded by the chunk size, the input is shuffled once, and the
+carried totals join back on the same (key, chunk) partitioning.
+
+Keys must not be null; callers drop rows without a key first.
 """
 
 from __future__ import annotations
@@ -15,18 +19,17 @@ from pyspark.sql import functions as F
 _CHUNK = "_chunk"
 
 
-def _order_struct(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
 def _as_list(x: str | list[str]) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
 
 
-def _join_chunks(rows: DataFrame, chunks: DataFrame, keys: list[str]) -> DataFrame:
-    on = [rows[k].eqNullSafe(chunks[k]) for k in keys + [_CHUNK]]
-    cols = [rows[c] for c in rows.columns] + [chunks[c] for c in chunks.columns if c not in keys + [_CHUNK]]
-    return rows.join(chunks, on, "left").select(*cols)
+def _keyed(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with a key and a chunk. Stating this once, before the window, keeps both
+    uses of the windowed rows identical, so they share one shuffle."""
+    cond = F.col(_CHUNK).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return df.filter(cond)
 
 
 def running_by_key(
@@ -46,37 +49,29 @@ def running_by_key(
     """
     keys, orders = _as_list(key), _as_list(order)
     sums, last_non_null = sums or {}, last_non_null or {}
-    base = df.withColumn(_CHUNK, chunk)
+    base = _keyed(df.withColumn(_CHUNK, chunk), keys)
     for name, value in {**sums, **last_non_null}.items():
         base = base.withColumn(f"_v_{name}", value)
 
-    w1 = Window.partitionBy(*keys, _CHUNK).orderBy(*orders).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = base
-    if count_as:
-        inner = inner.withColumn(f"_c1_{count_as}", F.count(F.lit(1)).over(w1))
+    w1 = Window.partitionBy(*keys, _CHUNK).orderBy(*orders)
+    running = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = base.withColumn("_c1", F.count(F.lit(1)).over(running))
     for name in sums:
-        inner = inner.withColumn(f"_s1_{name}", F.sum(f"_v_{name}").over(w1))
+        inner = inner.withColumn(f"_s1_{name}", F.sum(f"_v_{name}").over(running))
     for name in last_non_null:
-        inner = inner.withColumn(f"_l1_{name}", F.last(f"_v_{name}", ignorenulls=True).over(w1))
-
-    ordering = _order_struct(orders)
-    per_chunk = [F.count(F.lit(1)).alias("_cc")]
-    per_chunk += [F.sum(f"_v_{n}").alias(f"_sc_{n}") for n in sums]
-    per_chunk += [
-        F.max_by(F.col(f"_v_{n}"), F.when(F.col(f"_v_{n}").isNotNull(), ordering)).alias(f"_lc_{n}")
-        for n in last_non_null
-    ]
+        inner = inner.withColumn(f"_l1_{name}", F.last(f"_v_{name}", ignorenulls=True).over(running))
+    inner = inner.withColumn("_last_in_chunk", F.lead(F.lit(1)).over(w1).isNull())
+
+    # The last row of a chunk holds the chunk's totals; prefix them over earlier chunks.
     w2 = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = base.groupBy(*keys, _CHUNK).agg(*per_chunk)
-    carried = [F.col(k) for k in keys] + [F.col(_CHUNK)]
-    carried.append(F.coalesce(F.sum("_cc").over(w2), F.lit(0)).alias("_cb"))
-    carried += [F.sum(f"_sc_{n}").over(w2).alias(f"_sb_{n}") for n in sums]
-    carried += [F.last(f"_lc_{n}", ignorenulls=True).over(w2).alias(f"_lb_{n}") for n in last_non_null]
-    joined = _join_chunks(inner, chunks.select(*carried), keys)
-
-    out = joined
+    carried = [F.col(k) for k in keys] + [F.col(_CHUNK), F.sum("_c1").over(w2).alias("_cb")]
+    carried += [F.sum(f"_s1_{n}").over(w2).alias(f"_sb_{n}") for n in sums]
+    carried += [F.last(f"_l1_{n}", ignorenulls=True).over(w2).alias(f"_lb_{n}") for n in last_non_null]
+    chunks = inner.filter(F.col("_last_in_chunk")).select(*carried)
+    out = inner.join(chunks, [*keys, _CHUNK], "left")
+
     if count_as:
-        out = out.withColumn(count_as, F.col("_cb") + F.col(f"_c1_{count_as}"))
+        out = out.withColumn(count_as, F.coalesce(F.col("_cb"), F.lit(0)) + F.col("_c1"))
     for name in sums:
         out = out.withColumn(name, F.coalesce(F.col(f"_sb_{name}"), F.lit(0)) + F.col(f"_s1_{name}"))
     for name in last_non_null:
@@ -88,14 +83,16 @@ def running_by_key(
 def next_value_by_key(df: DataFrame, key: str, order: str, value: str, alias: str, chunk: int) -> DataFrame:
     """Add ``alias`` = ``value`` of the next row of the same key in ``order`` (null for
     the last row), with rows chunked by ``order // chunk``."""
-    base = df.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(chunk)))
+    base = _keyed(df.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(chunk))), [key])
     w1 = Window.partitionBy(key, _CHUNK).orderBy(order)
-    inner = base.withColumn("_next", F.lead(F.struct(F.col(value).alias("v"))).over(w1))
-    firsts = base.groupBy(key, _CHUNK).agg(F.min_by(F.col(value), F.col(order)).alias("_first"))
+    inner = base.withColumn("_next", F.lead(F.struct(F.col(value).alias("v"))).over(w1)).withColumn(
+        "_first_in_chunk", F.lag(F.lit(1)).over(w1).isNull()
+    )
     w2 = Window.partitionBy(key).orderBy(_CHUNK)
+    firsts = inner.filter(F.col("_first_in_chunk")).select(key, _CHUNK, F.col(value).alias("_first"))
     following = firsts.select(key, _CHUNK, F.lead("_first").over(w2).alias("_next_chunk_first"))
-    joined = _join_chunks(inner, following, [key])
+    joined = inner.join(following, [key, _CHUNK], "left")
     out = joined.withColumn(
         alias, F.when(F.col("_next").isNotNull(), F.col("_next.v")).otherwise(F.col("_next_chunk_first"))
     )
-    return out.drop("_next", "_next_chunk_first", _CHUNK)
+    return out.drop("_next", "_next_chunk_first", "_first_in_chunk", _CHUNK)
