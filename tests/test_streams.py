@@ -128,3 +128,30 @@ def test_archive_files_are_bounded_and_complete(spark, sf0001, scratch_dir):
 
 def test_feed_path_names_a_table_file(sf0001):
     assert feed_path(sf0001, "rating_feed").endswith("rating_feed.parquet")
+
+
+def test_keyed_log_snapshots_keep_the_current_table(spark, scratch_dir):
+    from marquee.streaming.keyed_store import KeyedLog
+
+    def log(every):
+        return KeyedLog(
+            os.path.join(scratch_dir, f"log{every}"), "k BIGINT, v STRING, gone BOOLEAN, seq BIGINT", "k", "seq", "gone",
+            snapshot_every=every,
+        )
+
+    batches = [
+        [(1, "a", False, 0), (2, "b", False, 1)],
+        [(1, "a2", False, 2), (3, "c", False, 3)],
+        [(2, None, True, 4)],
+        [(2, "b2", False, 5), (3, None, True, 6)],
+        [(4, "d", False, 7), (1, "a3", False, 8), (1, "a4", False, 9)],
+    ]
+    with_snapshots, plain = log(2), log(0)
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k BIGINT, v STRING, gone BOOLEAN, seq BIGINT")
+        with_snapshots.write(df, i)
+        plain.write(df, i)
+        expected = plain.current(spark).select("k", "v").collect()
+        assert_same_rows(with_snapshots.current(spark).select("k", "v").collect(), expected)
+    assert sorted(tuple(r) for r in plain.current(spark).select("k", "v").collect()) == [(1, "a4"), (2, "b2"), (4, "d")]
+    assert os.path.isdir(os.path.join(with_snapshots.snapshots, "upto=3"))
