@@ -68,7 +68,11 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs that already arrive in enough partitions (any large table) are returned as
     they are, without a shuffle. Counting partitions plans the scan but runs no job.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)

@@ -98,17 +98,21 @@ def maintain_catalog_table(
     return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
 
 
-def enrich_batch(batch: DataFrame, catalog: KeyedLog, max_broadcast_bytes: int = 64 << 20) -> tuple[DataFrame, DataFrame]:
+def enrich_batch(
+    batch: DataFrame, catalog: KeyedLog, max_broadcast_bytes: int = 64 << 20
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Join one micro-batch of rating records to the catalog table as it stands now.
 
-    Returns the enriched rows and the rejected records. Reading the table inside the
-    batch is what lets catalog changes reach the join without a restart.
+    Returns the enriched rows, the rejected records and the cached catalog rows, which
+    the caller unpersists once the batch is written. Reading the table inside the batch
+    is what lets catalog changes reach the join without a restart.
     """
     parsed = parse_ratings_strict(batch)
     spark = batch.sparkSession
-    movies = checked_broadcast(catalog.current(spark).select("movieId", "title", "year", "genres"), max_broadcast_bytes)
-    joined = parsed.rows.join(movies, "movieId", "inner")
-    return joined, parsed.rejects
+    # Read once per batch: the size check and the join use the same catalog rows.
+    current = catalog.current(spark).select("movieId", "title", "year", "genres").persist()
+    joined = parsed.rows.join(checked_broadcast(current, max_broadcast_bytes), "movieId", "inner")
+    return joined, parsed.rejects, current
 
 
 def enriched_records(rows: DataFrame) -> DataFrame:
@@ -137,9 +141,10 @@ def rating_denormalize(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
-        joined, rejects = enrich_batch(batch, catalog)
+        joined, rejects, current = enrich_batch(batch, catalog)
         rejected.write(rejects, batch_id)
         topics.write_batch(enriched_records(joined), out_topic, batch_id)
+        current.unpersist()
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(publish)
@@ -177,9 +182,10 @@ def live_enrichment(
         movies = parse_movie_lines_compat(batch.filter(F.col("kind") == "movie").select("offset", "value"))
         catalog.write(movies.rows.select("movieId", "title", "year", "genres", F.col("offset").alias("seq")), batch_id)
         ratings = batch.filter(F.col("kind") == "rating").select("offset", "value")
-        joined, rejects = enrich_batch(ratings, catalog)
+        joined, rejects, current = enrich_batch(ratings, catalog)
         rejected.write(rejects.unionByName(movies.rejects), batch_id)
         topics.write_batch(enriched_records(joined), out_topic, batch_id)
+        current.unpersist()
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(step)

@@ -86,8 +86,8 @@ def enriched_rating_ingest(
         batch = spread(batch).persist()
         parsed = rating_ops.parse_ratings_strict(batch)
         rejected.write(parsed.rejects, batch_id)
-        movies = checked_broadcast(catalog.current(spark).select("movieId", "title", "year", "genres"), max_broadcast_bytes)
-        joined = parsed.rows.join(movies, "movieId", "inner")
+        current = catalog.current(spark).select("movieId", "title", "year", "genres").persist()
+        joined = parsed.rows.join(checked_broadcast(current, max_broadcast_bytes), "movieId", "inner")
         millis = rating_ops.epoch_millis(F.col("ingest_ts"))
         uid, mid = F.col("userId").cast("string"), F.col("movieId").cast("string")
         rows = joined.select(
@@ -101,6 +101,7 @@ def enriched_rating_ingest(
             F.col("offset").alias("write_seq"),
         )
         store.write(rows, batch_id)
+        current.unpersist()
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(upsert)
