@@ -199,3 +199,23 @@ def catalog_versions(movies: DataFrame, chunk: int = 1 << 20) -> DataFrame:
     return ranged.select(
         "offset", "movieId", "title", "year", "genres", F.col("ingest_ts").alias("valid_from"), "valid_to"
     )
+
+
+def catalog_changes(versions: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """Catalog lines that change a movie's title, year or genres, with the values they
+    replace. A movie's first line and unchanged re-sends are not changes."""
+    fields = F.struct("title", "year", "genres")
+    reversed_order = versions.withColumn("_desc", -F.col("offset")).withColumn("_fields", fields)
+    with_previous = next_value_by_key(reversed_order, "movieId", "_desc", "_fields", "_before", chunk)
+    changed = with_previous.filter(F.col("_before").isNotNull() & (F.col("_before") != F.col("_fields")))
+    return changed.select(
+        "offset",
+        "movieId",
+        F.col("ingest_ts").alias("changed_at"),
+        F.col("_before.title").alias("title_before"),
+        "title",
+        F.col("_before.year").alias("year_before"),
+        "year",
+        F.col("_before.genres").alias("genres_before"),
+        "genres",
+    )

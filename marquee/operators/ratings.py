@@ -38,6 +38,46 @@ def parse_ratings_strict(feed: DataFrame) -> Parsed:
     return split_parsed(parsed.withColumn("_ok", ok), "_ok", keep, ["userId", "movieId", "rating", "timestamp"])
 
 
+def rating_quality(feed: DataFrame) -> DataFrame:
+    """Per arrival day: records, null records, headers, records the strict parser
+    accepts and rejects, and records the lenient parser keeps. One pass, one grouped
+    aggregate; the parse flags are computed per record without splitting the stream."""
+    value = F.col("value")
+    strict = F.split(F.regexp_replace(value, '"', ""), ",")
+    strict_ok = (
+        strict_long(F.get(strict, 0)).isNotNull()
+        & strict_long(F.get(strict, 1)).isNotNull()
+        & finite_float(F.get(strict, 2)).isNotNull()
+        & strict_long(F.get(strict, 3)).isNotNull()
+    )
+    lenient = F.split(value, ",")
+    lenient_ok = finite_float(F.get(lenient, 2)).isNotNull() & F.get(lenient, 1).isNotNull()
+    header = value.contains("userId")
+    flags = feed.select(
+        F.to_date(F.col("ingest_ts")).alias("day"),
+        value.isNull().alias("is_null"),
+        F.coalesce(header, F.lit(False)).alias("is_header"),
+        F.coalesce(value.isNotNull() & ~header & strict_ok, F.lit(False)).alias("accepted"),
+        F.coalesce(lenient_ok, F.lit(False)).alias("kept"),
+    )
+    def n(c: str) -> Column:
+        return F.sum(F.col(c).cast("long"))
+
+    return flags.groupBy("day").agg(
+        F.count(F.lit(1)).alias("records"),
+        n("is_null").alias("nulls"),
+        n("is_header").alias("headers"),
+        n("accepted").alias("accepted"),
+        (F.count(F.lit(1)) - n("is_null") - n("is_header") - n("accepted")).alias("rejected"),
+        n("kept").alias("lenient_kept"),
+    )
+
+
+def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Number of ratings of each value per movie."""
+    return ratings.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("count"))
+
+
 def parse_ratings_lenient(feed: DataFrame) -> DataFrame:
     """Parse records the way the micro-batch ingest does.
 

@@ -202,3 +202,23 @@ def ingested_store_rows(spark: SparkSession, data_dir: str, with_movie: bool = T
     feed = read_feed(spark, data_dir, "rating_feed", ["offset", "ingest_ts", "value"])
     keyed = store.keyed_ratings(ratings.parse_ratings_lenient(feed), with_movie)
     return movies.latest_by_key(keyed, "row_key", "write_seq").select("row_key", "uid", "mid", "rt")
+
+
+# --- data quality and catalog history ------------------------------------------------------
+
+
+def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day of the rating feed: records, nulls, headers, strict accepts and
+    rejects, and lenient keeps."""
+    return ratings.rating_quality(read_feed(spark, data_dir, "rating_feed", ["ingest_ts", "value"]))
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned catalog lines that change a movie's title, year or genres."""
+    feed = read_feed(spark, data_dir, "movie_feed", ["offset", "ingest_ts", "value"])
+    return movies.catalog_changes(movies.parse_movie_lines_clean(feed).rows)
+
+
+def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, the number of ratings of each value."""
+    return ratings.rating_histogram(strict_ratings(spark, data_dir))
