@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import enrich, movies, rankings, ratings, sketches, store, summaries, words
+from marquee.session import run_dir
 from marquee.sources.feeds import read_feed
 
 ACTIVE_SINCE = 1772323200  # 2026-03-01 00:00:00 UTC, epoch seconds
@@ -130,12 +131,20 @@ def summary_as_of(spark: SparkSession, data_dir: str, as_of: str = SUMMARY_AS_OF
     return summaries.summary_as_of(keyed_enriched_rows(spark, data_dir, with_arrival=True), as_of)
 
 
-def summary_changelog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current summary per movie from the summary changelog (lazy)."""
     return summaries.latest_summaries(summary_json_import(spark, data_dir))
 
 
+def summary_changelog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the summary changelog into a new table of current summaries."""
+    target = run_dir(spark, "summary-compacted")
+    latest_summaries(spark, data_dir).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def merge_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.merge_summaries(summary_changelog_latest(spark, data_dir), rating_summary(spark, data_dir))
+    return summaries.merge_summaries(latest_summaries(spark, data_dir), rating_summary(spark, data_dir))
 
 
 def fold_ratings(spark: SparkSession, data_dir: str, take_latest: bool = True) -> DataFrame:

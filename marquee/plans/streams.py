@@ -92,17 +92,7 @@ def catalog_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _denormalize(spark: SparkSession, data_dir: str, run: Run) -> str:
     """Drain the catalog, then the ratings; returns the denormalized topic."""
-    table = _catalog(spark, data_dir, run)
-    denormalize.rating_denormalize(
-        spark,
-        data_dir,
-        "rating_feed",
-        table,
-        run.path("enriched-topic"),
-        run.path("rating-rejects"),
-        run.checkpoint("ratings"),
-    )
-    return run.path("enriched-topic")
+    return denormalize.denormalize_job(spark, data_dir, "movie_feed", "rating_feed", run.base)
 
 
 def rating_denormalize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +133,7 @@ def live_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     denormalized topic."""
     run = Run(spark, "live-summary")
     enriched_topic = _denormalize(spark, data_dir, run)
-    source = topics.stream_topic(spark, enriched_topic).select(F.col("seq").alias("offset"), "key", "value")
-    summary.rating_summary_stream(spark, source, run.path("summary-topic"), run.path("rejects"), run.checkpoint("s"))
+    summary.summary_job(spark, enriched_topic, run.path("summary-topic"), run.path("summary"))
     return summary.current_summaries(spark, run.path("summary-topic"))
 
 
@@ -161,8 +150,7 @@ def summary_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "word-count")
-    source = stream_feed(spark, data_dir, "text_feed")
-    live_words.word_count_stream(spark, source, run.path("words-topic"), run.checkpoint("words"))
+    live_words.word_count_job(spark, data_dir, "text_feed", run.path("words-topic"), run.checkpoint("words"))
     return live_words.current_counts(spark, run.path("words-topic"))
 
 

@@ -10,6 +10,8 @@ the catalog.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,3 +192,39 @@ def live_enrichment(
 
     writer = lines.writeStream.foreachBatch(step)
     return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
+
+
+def denormalize_job(
+    spark: SparkSession,
+    source_dir: str,
+    movie_topic: str,
+    rating_topic: str,
+    out_dir: str,
+    interval: str | None = None,
+):
+    """One entry point for the denormalizing flow: catalog publishing, the latest-value
+    catalog table and the rating stream, all checkpointed under ``out_dir``.
+
+    With an ``interval`` the three queries run continuously and are returned. Without
+    one it is a bounded run that drains the catalog before the ratings, so no rating
+    misses a movie that arrived before the run. Returns the denormalized topic's path
+    for a bounded run.
+    """
+    catalog_topic = os.path.join(out_dir, "movies-topic")
+    enriched_topic = os.path.join(out_dir, "enriched-topic")
+    table = catalog_table(os.path.join(out_dir, "catalog"))
+
+    def ck(name: str) -> str:
+        return os.path.join(out_dir, "checkpoints", name)
+
+    args = dict(interval=interval)
+    first = catalog_publish(
+        spark, source_dir, movie_topic, catalog_topic, os.path.join(out_dir, "movie-rejects"), ck("movies"), **args
+    )
+    second = maintain_catalog_table(spark, catalog_topic, table, ck("catalog"), **args)
+    third = rating_denormalize(
+        spark, source_dir, rating_topic, table, enriched_topic, os.path.join(out_dir, "rating-rejects"), ck("ratings"), **args
+    )
+    if interval is None:
+        return enriched_topic
+    return first, second, third

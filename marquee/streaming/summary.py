@@ -10,6 +10,8 @@ row per task per batch.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,3 +108,19 @@ def summary_table_stream(
 
 def table_rows(spark: SparkSession, table: KeyedLog) -> DataFrame:
     return table.current(spark).select(*SUMMARY_OUT)
+
+
+def summary_job(
+    spark: SparkSession,
+    source_topic: str,
+    target_topic: str,
+    work_dir: str,
+    interval: str | None = None,
+):
+    """Entry point of the running summary: read the denormalized topic at
+    ``source_topic`` (keyed JSON rating records) and publish changed summaries to
+    ``target_topic``; state, progress and rejects live under ``work_dir``."""
+    source = topics.stream_topic(spark, source_topic).select(F.col("seq").alias("offset"), "key", "value")
+    return rating_summary_stream(
+        spark, source, target_topic, os.path.join(work_dir, "rejects"), os.path.join(work_dir, "checkpoints"), interval
+    )

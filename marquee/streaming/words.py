@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.operators.movies import latest_by_key
 from marquee.operators.words import count_words
 from marquee.sources import topics
+from marquee.sources.feeds import stream_feed
 from marquee.streaming import runner
 
 
@@ -33,3 +34,11 @@ def current_counts(spark: SparkSession, topic: str) -> DataFrame:
     records = topics.read_topic(spark, topic)
     last = latest_by_key(records.select("key", "batch_id", "value"), "key", "batch_id")
     return last.select(F.col("key").cast("string").alias("word"), F.col("value").cast("bigint").alias("count"))
+
+
+def word_count_job(
+    spark: SparkSession, source_dir: str, source_topic: str, target_topic: str, checkpoint: str, interval: str | None = None
+):
+    """Entry point of the running word count: text lines of ``source_topic`` in
+    ``source_dir`` in, changed words keyed by the word with their new count out."""
+    return word_count_stream(spark, stream_feed(spark, source_dir, source_topic), target_topic, checkpoint, interval)
