@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.codecs import is_finite
 from marquee.operators import Parsed, split_parsed
-from marquee.session import checked_broadcast
+from marquee.session import checked_broadcast, shared_dir
 
 PLAIN_DIGITS = r"^[0-9]+\z"
 INT_MAX = 2**31 - 1
@@ -64,6 +64,7 @@ def fit(
     ALS has no bias term, so regularization pulls the factors towards a score of 0;
     centring makes it pull towards the mean rating instead, which is what a sparse
     user or movie should be predicted."""
+    shared_dir(training.sparkSession)  # ALS checkpoints its factors there every 10 iterations
     mean = training.select(F.avg("rating")).first()[0] or 0.0
     als = ALS(
         rank=rank,

@@ -21,12 +21,16 @@ def register_catalog(spark: SparkSession, database: str, raw_dir: str, curated_d
     """Create the database, the external table over the raw catalog files and the
     curated Parquet table, and the raw three-column view ``<database>_movie_raw``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    # Both tables are external: re-registering them points the names at this load's
+    # folders and leaves every data file in place.
+    spark.sql(f"DROP TABLE IF EXISTS {database}.movie_lines")
+    spark.sql(f"DROP TABLE IF EXISTS {database}.movie")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {database}.movie_lines (value STRING) USING text "
+        f"CREATE TABLE {database}.movie_lines (value STRING) USING text "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION '{raw_dir}'"
     )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {database}.movie (movieId BIGINT, title STRING, genre ARRAY<STRING>) "
+        f"CREATE TABLE {database}.movie (movieId BIGINT, title STRING, genre ARRAY<STRING>) "
         f"USING parquet LOCATION '{curated_dir}'"
     )
     raw = scan_movie_csv(spark.table(f"{database}.movie_lines")).select("movieId", "title", "genre")
