@@ -128,6 +128,17 @@ def latest_summaries(changelog: DataFrame) -> DataFrame:
     return last.filter(~F.col("tombstone")).select(F.col("key_id").alias("movieId"), *SUMMARY_OUT[1:])
 
 
+def seed_summaries(rows: DataFrame) -> DataFrame:
+    """Each rating as a partial summary of its movie: count 1, total = the rating."""
+    return rows.select(
+        F.col("movieId"),
+        "year",
+        "title",
+        F.lit(1).cast("bigint").alias("ratingCount"),
+        F.col("rating").cast("double").alias("ratingTotal"),
+    )
+
+
 def merge_summaries(history: DataFrame, increments: DataFrame) -> DataFrame:
     """Merge stored summaries with new partial summaries over disjoint ratings.
 
