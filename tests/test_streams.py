@@ -155,3 +155,30 @@ def test_keyed_log_snapshots_keep_the_current_table(spark, scratch_dir):
         assert_same_rows(with_snapshots.current(spark).select("k", "v").collect(), expected)
     assert sorted(tuple(r) for r in plain.current(spark).select("k", "v").collect()) == [(1, "a4"), (2, "b2"), (4, "d")]
     assert os.path.isdir(os.path.join(with_snapshots.snapshots, "upto=3"))
+
+
+def test_word_count_and_ranking_streams_over_batches(spark, sf0001, scratch_dir):
+    from marquee.operators import rankings
+    from marquee.operators.words import count_words
+    from marquee.streaming import rankings as live_rankings
+    from marquee.streaming import words as live_words
+
+    feed_dir = os.path.join(scratch_dir, "feed")
+    stage_in_parts(spark, sf0001, "text_feed", feed_dir, 3)
+    topic = os.path.join(scratch_dir, "words")
+    live_words.word_count_stream(spark, stream_feed(spark, feed_dir, "text_feed", 1), topic, os.path.join(scratch_dir, "ckw"))
+    assert spark.read.parquet(topic).select("batch_id").distinct().count() == 3
+    expected = count_words(read_feed(spark, sf0001, "text_feed").select("value"))
+    assert_same_rows(live_words.current_counts(spark, topic).collect(), expected.collect())
+
+    stage_in_parts(spark, sf0001, "enriched_feed", feed_dir, 2)
+    rows = import_enriched(stream_feed(spark, feed_dir, "enriched_feed", 1).select("offset", "key", "value")).rows
+    totals = rankings.genre_totals(rows.filter(F.col("movieId").isNotNull()))
+    order = [F.col("ratingCount").desc(), F.col("genre").asc()]
+    out = os.path.join(scratch_dir, "ranking")
+    live_rankings.ranking_stream(spark, totals, lambda t: rankings.ranked(t, order, 5), out, os.path.join(scratch_dir, "ckr"))
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
+    batch_rows = import_enriched(read_feed(spark, sf0001, "enriched_feed").select("offset", "key", "value")).rows
+    expected_top = rankings.top_genres(batch_rows.filter(F.col("movieId").isNotNull()), 5)
+    got = live_rankings.current_ranking(spark, out).select("rank", "genre", "ratingCount", "ratingTotal")
+    assert_same_rows(got.collect(), expected_top.collect())
