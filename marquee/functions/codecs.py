@@ -44,6 +44,7 @@ def bind_json(value: Column, fields: list[tuple[str, str]]) -> tuple[Column, Col
 
 
 def is_finite(x: Column) -> Column:
+    """True for a number that is neither NaN nor infinite."""
     return x.between(-FLOAT_MAX, FLOAT_MAX)
 
 
@@ -63,6 +64,7 @@ def key_to_long(key: Column) -> Column:
 
 
 def string_to_key(s: Column) -> Column:
+    """A string key as its UTF-8 bytes."""
     return s.cast("binary")
 
 

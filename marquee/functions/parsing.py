@@ -22,6 +22,7 @@ def strict_long(text: Column) -> Column:
 
 
 def fits_int(value: Column) -> Column:
+    """True for a value within the 32-bit integer range."""
     return value.between(-(2**31), 2**31 - 1)
 
 

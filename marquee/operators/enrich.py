@@ -31,7 +31,7 @@ def unmatched_ratings(ratings: DataFrame, catalog: DataFrame, max_broadcast_byte
 
 
 def enrich_as_of(
-    ratings: DataFrame, versions: DataFrame, time_col: str = "ingest_ts", chunk_seconds: int = 3600
+    ratings: DataFrame, versions: DataFrame, time_col: str = "ingest_ts", chunk_seconds: int = 300
 ) -> DataFrame:
     """As-of join: each rating takes the latest catalog version of its movie that
     arrived at or before the rating (ties by higher offset). Ratings with no earlier

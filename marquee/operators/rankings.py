@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order``, numbered 1 to ``n``."""
     top = df.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -40,11 +41,13 @@ def genre_totals(rows: DataFrame) -> DataFrame:
 
 
 def top_genres(rows: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` genres with most ratings; ties by name."""
     order = [F.col("ratingCount").desc(), F.col("genre").asc()]
     return ranked(genre_totals(rows), order, n).select("rank", "genre", "ratingCount", "ratingTotal")
 
 
 def genre_rating_summary(rows: DataFrame) -> DataFrame:
+    """Count, total and average rating of every genre."""
     return genre_totals(rows).withColumn("average", F.col("ratingTotal") / F.col("ratingCount"))
 
 

@@ -98,6 +98,7 @@ def score_pairs(model: RatingModel, pairs: DataFrame) -> DataFrame:
 
 
 def best_movies_per_user(model: RatingModel, k: int) -> DataFrame:
+    """The ``k`` best-scored movies of every user, ranked 1 to ``k``."""
     recs = model.factors.recommendForAllUsers(k)
     return recs.select("userId", F.posexplode("recommendations").alias("pos", "rec")).select(
         F.col("userId").cast("bigint").alias("userId"),
@@ -108,6 +109,7 @@ def best_movies_per_user(model: RatingModel, k: int) -> DataFrame:
 
 
 def best_users_per_movie(model: RatingModel, k: int) -> DataFrame:
+    """The ``k`` best-scored users of every movie, ranked 1 to ``k``."""
     recs = model.factors.recommendForAllItems(k)
     return recs.select("movieId", F.posexplode("recommendations").alias("pos", "rec")).select(
         F.col("movieId").cast("bigint").alias("movieId"),

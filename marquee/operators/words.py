@@ -30,6 +30,7 @@ def tokens_compat(line: Column) -> Column:
 
 
 def count_words(lines: DataFrame, compat: bool = False) -> DataFrame:
+    """Occurrences of every token over the lines' ``value``."""
     split = tokens_compat if compat else tokens
     words = lines.filter(F.col("value").isNotNull()).select(F.explode(split(F.col("value"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))

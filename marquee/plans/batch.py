@@ -21,35 +21,42 @@ SUMMARY_AS_OF = "2026-02-15 00:00:00"
 
 
 def movie_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog lines read as the warehouse's raw three-column CSV table, headers and junk included."""
     return movies.scan_movie_csv(read_feed(spark, data_dir, "movie_feed", ["offset", "value"]))
 
 
 def movie_lines_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog lines parsed exactly as the original stream parser parses them, quirks included."""
     feed = read_feed(spark, data_dir, "movie_feed", ["offset", "value"])
     return movies.parse_movie_lines_compat(feed).rows
 
 
 def movie_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog lines parsed as standard CSV, with a clean title and a four-digit year."""
     feed = read_feed(spark, data_dir, "movie_feed", ["offset", "value"])
     return movies.parse_movie_lines_clean(feed).rows
 
 
 def rating_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating records parsed into typed ratings; records without four numeric fields are rejected."""
     feed = read_feed(spark, data_dir, "rating_feed", ["offset", "value"])
     return ratings.parse_ratings_strict(feed).rows
 
 
 def rating_lines_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating records parsed the way the micro-batch ingest does: text ids, a float rating."""
     feed = read_feed(spark, data_dir, "rating_feed", ["offset", "value"])
     return ratings.parse_ratings_lenient(feed)
 
 
 def enriched_json_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denormalized rating records bound from JSON by field name; failing records are rejected."""
     feed = read_feed(spark, data_dir, "enriched_feed", ["offset", "key", "value"])
     return summaries.import_enriched(feed).rows
 
 
 def summary_json_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary changelog records bound from JSON, tombstones kept, failing records rejected."""
     feed = read_feed(spark, data_dir, "summary_feed", ["offset", "key", "value"])
     return summaries.import_summaries(feed).rows
 
@@ -58,6 +65,7 @@ def summary_json_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_ratings(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
+    """Strictly parsed ratings, optionally with their arrival time."""
     cols = ["offset", "value"] + (["ingest_ts"] if with_arrival else [])
     return ratings.parse_ratings_strict(read_feed(spark, data_dir, "rating_feed", [*cols])).rows
 
@@ -76,11 +84,13 @@ def compat_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_rows(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
+    """Decodable denormalized rating records, optionally with their arrival time."""
     cols = ["offset", "key", "value"] + (["ingest_ts"] if with_arrival else [])
     return summaries.import_enriched(read_feed(spark, data_dir, "enriched_feed", [*cols])).rows
 
 
 def keyed_enriched_rows(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
+    """Decodable denormalized records that carry both a key and a movie id."""
     rows = enriched_rows(spark, data_dir, with_arrival)
     return rows.filter(F.col("key_id").isNotNull() & F.col("movieId").isNotNull())
 
@@ -89,11 +99,13 @@ def keyed_enriched_rows(spark: SparkSession, data_dir: str, with_arrival: bool =
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings with title, year and genres from the cleaned current catalog."""
     joined = enrich.enrich_ratings(strict_ratings(spark, data_dir), clean_catalog(spark, data_dir))
     return joined.select(*enrich.ENRICHED_OUT)
 
 
 def unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings of movies missing from the cleaned catalog: what enrichment drops."""
     return enrich.unmatched_ratings(strict_ratings(spark, data_dir), clean_catalog(spark, data_dir)).select(
         "offset", "userId", "movieId", "rating", "timestamp"
     )
@@ -105,11 +117,13 @@ def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity ranges of every cleaned catalog line, to match ratings to versions by time."""
     feed = read_feed(spark, data_dir, "movie_feed", ["offset", "ingest_ts", "value"])
     return movies.catalog_versions(movies.parse_movie_lines_clean(feed).rows)
 
 
 def enrich_asof_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating joined to the catalog version current when it arrived, replayed deterministically."""
     feed = read_feed(spark, data_dir, "movie_feed", ["offset", "ingest_ts", "value"])
     versions = movies.parse_movie_lines_compat(feed).rows
     return enrich.enrich_as_of(strict_ratings(spark, data_dir, with_arrival=True), versions)
@@ -124,10 +138,12 @@ def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-movie summary after every rating, in offset order."""
     return summaries.summary_history(keyed_enriched_rows(spark, data_dir))
 
 
 def summary_as_of(spark: SparkSession, data_dir: str, as_of: str = SUMMARY_AS_OF) -> DataFrame:
+    """The per-movie summary counting only records that arrived by ``as_of``."""
     return summaries.summary_as_of(keyed_enriched_rows(spark, data_dir, with_arrival=True), as_of)
 
 
@@ -144,10 +160,12 @@ def summary_changelog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored current summaries merged with the summaries of the denormalized feed."""
     return summaries.merge_summaries(latest_summaries(spark, data_dir), rating_summary(spark, data_dir))
 
 
 def fold_ratings(spark: SparkSession, data_dir: str, take_latest: bool = True) -> DataFrame:
+    """Each movie's ratings folded into one record with the latest (or earliest) timestamp."""
     rows = enriched_rows(spark, data_dir).filter(F.col("movieId").isNotNull())
     return summaries.fold_ratings(rows, take_latest)
 
@@ -156,30 +174,37 @@ def fold_ratings(spark: SparkSession, data_dir: str, take_latest: bool = True) -
 
 
 def top_movies(spark: SparkSession, data_dir: str, n: int = 10, min_count: int = 20) -> DataFrame:
+    """The best movies by average rating among those with at least ``min_count`` ratings."""
     return rankings.top_movies(rating_summary(spark, data_dir), n, min_count)
 
 
 def top_genres(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The genres with most ratings, a rating counting once per distinct genre of its movie."""
     return rankings.top_genres(enriched_rows(spark, data_dir).filter(F.col("movieId").isNotNull()), n)
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count, total and average of every genre."""
     return rankings.genre_rating_summary(enriched_rows(spark, data_dir).filter(F.col("movieId").isNotNull()))
 
 
 def active_user_feed(spark: SparkSession, data_dir: str, since: int = ACTIVE_SINCE, n: int = 10) -> DataFrame:
+    """The users with most ratings since ``since``, with their latest rating time."""
     return rankings.active_users(strict_ratings(spark, data_dir), since, n)
 
 
 def user_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count, total and first and last rating time of every user."""
     return rankings.user_activity(strict_ratings(spark, data_dir))
 
 
 def movie_distinct_raters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct users per movie, with the exact record count."""
     return sketches.distinct_raters(strict_ratings(spark, data_dir))
 
 
 def movie_rating_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median rating per movie, with the exact record count."""
     return sketches.median_rating(strict_ratings(spark, data_dir))
 
 
@@ -187,14 +212,17 @@ def movie_rating_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word over all text lines, empty tokens dropped."""
     return words.count_words(read_feed(spark, data_dir, "text_feed", ["value"]))
 
 
 def word_count_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts with the original topology's split, empty tokens included."""
     return words.count_words(read_feed(spark, data_dir, "text_feed", ["value"]), compat=True)
 
 
 def word_heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words making up at least 0.1 % of all tokens, with their counts."""
     return words.heavy_hitters(read_feed(spark, data_dir, "text_feed", ["value"]))
 
 
@@ -202,6 +230,7 @@ def word_heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User, movie and rating cells of the keyed store's current rows, for model building."""
     return store.scan_cells(read_feed(spark, data_dir, "rating_store"))
 
 

@@ -21,6 +21,7 @@ def catalog_load_from_files(spark: SparkSession, raw_dir: str, database: str = "
 
 
 def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog line published to a topic with a null key, read back."""
     run = Run(spark, "backfill")
     lines = read_feed(spark, data_dir, "movie_feed").select("offset", "source_file", "value")
     files.backfill(lines, run.path("topic"))
@@ -28,12 +29,14 @@ def topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_delimited_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched ratings written as ``##`` text and read back into typed columns."""
     run = Run(spark, "delimited")
     files.export_delimited(batch.enrich_ratings(spark, data_dir), run.path("text"))
     return files.import_delimited(spark, run.path("text"))
 
 
 def enriched_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched ratings written as JSON lines with nulls and read back by name."""
     run = Run(spark, "json-export")
     fields = ["movieId", "title", "year", "genres", "userId", "rating", "timestamp"]
     files.export_json_lines(batch.enrich_ratings(spark, data_dir), fields, run.path("json"))
@@ -41,6 +44,7 @@ def enriched_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-movie summaries published as keyed JSON records, read back."""
     run = Run(spark, "summary-publish")
     files.publish_summaries(batch.rating_summary(spark, data_dir), run.path("topic"))
     return topics.read_topic(spark, run.path("topic")).select("key", "value")
@@ -65,4 +69,5 @@ def rating_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compacted_log(spark: SparkSession, log: KeyedLog, target: str) -> DataFrame:
+    """A keyed log's current table written as one new table."""
     return log.compact(spark, target)

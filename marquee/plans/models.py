@@ -19,6 +19,7 @@ HOLDOUT_BATCH = 7063027200  # first 250 ms batch of 2025-12-15 UTC
 
 
 def training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid current store cells averaged per (user, movie) pair."""
     cells = store.scan_cells(read_feed(spark, data_dir, "rating_store"))
     return recommend.training_ratings(cells).rows
 
@@ -50,12 +51,14 @@ def recommendation_job(spark: SparkSession, store_path: str, out_dir: str, k: in
 
 
 def als_recommendation_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The nightly job over the store; returns the published best movies per user."""
     run = Run(spark, "als-job")
     report = recommendation_job(spark, os.path.join(data_dir, "rating_store.parquet"), run.path("scores"), k)
     return spark.read.parquet(report["users"])
 
 
 def als_movie_audience(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every movie, the users the model scores highest, written as a score table."""
     run = Run(spark, "als-audience")
     training = training_pairs(spark, data_dir)
     model = recommend.fit(training)
@@ -64,11 +67,13 @@ def als_movie_audience(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 
 def als_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's score for every training pair, next to the pair's averaged rating."""
     training = training_pairs(spark, data_dir)
     return recommend.score_pairs(recommend.fit(training), training)
 
 
 def als_holdout_rmse(spark: SparkSession, data_dir: str, cutoff_batch: int = HOLDOUT_BATCH) -> DataFrame:
+    """The model's error on pairs written after the cutoff, against the training mean."""
     current = store.current_rows(read_feed(spark, data_dir, "rating_store"))
     sided = current.withColumn("_test", F.col("batch_id") >= cutoff_batch)
     pairs = recommend.training_ratings(sided, ["_test"]).rows

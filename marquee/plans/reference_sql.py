@@ -58,6 +58,7 @@ def compose(name: str) -> str:
 
 
 def reference_sql() -> dict[str, str]:
+    """Every query's reference SQL by job name."""
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
     out = {n: compose(n) for n in names if n not in HELPERS}
     # Streaming jobs whose final state equals a batch query.

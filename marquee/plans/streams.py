@@ -44,12 +44,14 @@ class Run:
 
 
 def rating_stream_ingest(spark: SparkSession, data_dir: str, with_movie: bool = True) -> DataFrame:
+    """The keyed store after streaming the whole rating feed through the ingest."""
     run = Run(spark, "rating-ingest")
     ingest.rating_ingest(spark, data_dir, "rating_feed", None, run.path("store"), run.checkpoint("ingest"), with_movie)
     return ingest.store_rows(spark, run.path("store"))
 
 
 def rating_stream_ingest_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ingest keyed by time and user only, so colliding writes overwrite."""
     return rating_stream_ingest(spark, data_dir, with_movie=False)
 
 
@@ -64,6 +66,7 @@ def _catalog(spark: SparkSession, data_dir: str, run: Run):
 
 
 def enriched_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings streamed into a keyed store with the catalog's labels added first."""
     run = Run(spark, "enriched-ingest")
     table = _catalog(spark, data_dir, run)
     ingest.enriched_rating_ingest(
@@ -77,6 +80,7 @@ def enriched_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog lines streamed through the original parser and published as keyed records."""
     run = Run(spark, "catalog-publish")
     denormalize.catalog_publish(
         spark, data_dir, "movie_feed", run.path("movies-topic"), run.path("movie-rejects"), run.checkpoint("movies")
@@ -86,6 +90,7 @@ def catalog_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-value catalog table kept from the keyed catalog stream."""
     run = Run(spark, "catalog-table")
     return _catalog(spark, data_dir, run).current(spark).select("movieId", "title", "year", "genres")
 
@@ -96,6 +101,7 @@ def _denormalize(spark: SparkSession, data_dir: str, run: Run) -> str:
 
 
 def rating_denormalize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings streamed, parsed strictly, enriched from the live catalog and published."""
     run = Run(spark, "denormalize")
     return denormalize.read_enriched_topic(spark, _denormalize(spark, data_dir, run))
 
@@ -122,6 +128,7 @@ def enrich_live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running rating count and total per movie from the denormalized stream."""
     run = Run(spark, "summary")
     source = stream_feed(spark, data_dir, "enriched_feed").select("offset", "key", "value")
     summary.rating_summary_stream(spark, source, run.path("summary-topic"), run.path("rejects"), run.checkpoint("s"))
@@ -138,6 +145,7 @@ def live_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compacted current-summary table kept from the summary changelog stream."""
     run = Run(spark, "summary-table")
     source = stream_feed(spark, data_dir, "summary_feed").select("offset", "key", "value")
     table = summary.summary_table(run.path("table"))
@@ -149,6 +157,7 @@ def summary_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running word counts over the text stream."""
     run = Run(spark, "word-count")
     live_words.word_count_job(spark, data_dir, "text_feed", run.path("words-topic"), run.checkpoint("words"))
     return live_words.current_counts(spark, run.path("words-topic"))
@@ -158,6 +167,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_top_movies(spark: SparkSession, data_dir: str, n: int = 10, min_count: int = 20) -> DataFrame:
+    """The best-rated movies, re-ranked after every micro-batch."""
     run = Run(spark, "top-movies")
     rows = import_enriched(stream_feed(spark, data_dir, "enriched_feed").select("offset", "key", "value")).rows
     keyed = rows.filter(F.col("key_id").isNotNull() & F.col("movieId").isNotNull())
@@ -172,6 +182,7 @@ def stream_top_movies(spark: SparkSession, data_dir: str, n: int = 10, min_count
 
 
 def stream_top_genres(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The genres with most ratings, re-ranked after every micro-batch."""
     run = Run(spark, "top-genres")
     rows = import_enriched(stream_feed(spark, data_dir, "enriched_feed").select("offset", "key", "value")).rows
     totals = rankings.genre_totals(rows.filter(F.col("movieId").isNotNull()))
@@ -185,6 +196,7 @@ def stream_top_genres(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 
 def stream_active_user_feed(spark: SparkSession, data_dir: str, since: int = ACTIVE_SINCE, n: int = 10) -> DataFrame:
+    """The most active users since the cutoff, re-ranked after every micro-batch."""
     run = Run(spark, "active-users")
     parsed = parse_ratings_strict(stream_feed(spark, data_dir, "rating_feed").select("offset", "value"))
     activity = rankings.user_activity(parsed.rows, since)
@@ -203,6 +215,7 @@ def stream_active_user_feed(spark: SparkSession, data_dir: str, since: int = ACT
 
 
 def enriched_archive_files(spark: SparkSession, data_dir: str, max_records: int = 3) -> DataFrame:
+    """The denormalized stream archived as files of at most ``max_records`` records."""
     run = Run(spark, "archive")
     source = stream_feed(spark, data_dir, "enriched_feed")
     archive.archive_stream(spark, source, run.path("archive"), run.checkpoint("archive"), max_records)

@@ -11,6 +11,7 @@ from marquee.session import spread
 
 
 def feed_path(data_dir: str, name: str) -> str:
+    """The Parquet path of feed ``name`` under ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

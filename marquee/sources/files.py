@@ -46,6 +46,7 @@ def backfill(lines: DataFrame, topic_path: str, partitions: int = 0) -> None:
 
 
 def read_backfill(spark: SparkSession, topic_path: str) -> DataFrame:
+    """The records of a backfill topic with their file and position."""
     return spark.read.schema("key BINARY, value STRING, seq BIGINT, source_file STRING, batch_id BIGINT").parquet(
         topic_path
     )
@@ -79,6 +80,7 @@ def export_json_lines(rows: DataFrame, fields: list[str], path: str) -> None:
 
 
 def import_enriched_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """JSON lines of enriched ratings bound by field name; failing lines are skipped."""
     record, ok = bind_json(F.col("value"), ENRICHED_FIELDS)
     lines = spark.read.text(path)
     return lines.filter(ok).select(*[record.getField(n).alias(n) for n, _ in ENRICHED_FIELDS])

@@ -39,6 +39,7 @@ def catalog_table(path: str) -> KeyedLog:
 
 
 def catalog_record(movies: DataFrame) -> Column:
+    """The ``##`` catalog record of each parsed movie line."""
     zero = F.lit(0)
     return delimited_record(
         [F.col("movieId"), zero, F.col("title"), F.col("year"), rating_text(zero.cast("float")), zero, F.col("genres")]

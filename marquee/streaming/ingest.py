@@ -27,10 +27,12 @@ REJECTS_SCHEMA = "offset BIGINT, value STRING"
 
 
 def rating_store(path: str) -> KeyedLog:
+    """The keyed rating store written by the ingest."""
     return KeyedLog(path, STORE_SCHEMA, "row_key", "write_seq")
 
 
 def enriched_store(path: str) -> KeyedLog:
+    """The keyed rating store with the catalog's labels."""
     return KeyedLog(path, ENRICHED_STORE_SCHEMA, "row_key", "write_seq")
 
 
@@ -116,4 +118,5 @@ def store_rows(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def checkpoint_dir(base: str, name: str) -> str:
+    """The checkpoint folder of a named query under ``base``."""
     return os.path.join(base, "checkpoints", name)

@@ -31,6 +31,7 @@ SUMMARY_TABLE_SCHEMA = (
 
 
 def summary_records(summaries: DataFrame) -> DataFrame:
+    """Keyed JSON records of summaries, nulls written."""
     return summaries.select(
         long_to_key(F.col("movieId")).alias("key"),
         to_json_with_nulls(*SUMMARY_OUT).alias("value"),
@@ -77,6 +78,7 @@ def current_summaries(spark: SparkSession, summary_topic: str) -> DataFrame:
 
 
 def summary_table(path: str) -> KeyedLog:
+    """The compacted current-summary table as a keyed log with tombstones."""
     return KeyedLog(path, SUMMARY_TABLE_SCHEMA, "movieId", "seq", deleted="tombstone", batch_first=False)
 
 
@@ -107,6 +109,7 @@ def summary_table_stream(
 
 
 def table_rows(spark: SparkSession, table: KeyedLog) -> DataFrame:
+    """The current rows of a summary table."""
     return table.current(spark).select(*SUMMARY_OUT)
 
 

@@ -16,6 +16,7 @@ from marquee.streaming import runner
 def word_count_stream(
     spark: SparkSession, source: DataFrame, target_topic: str, checkpoint: str, interval: str | None = None
 ):
+    """Count words of a text stream and publish each batch's changed counts."""
     counts = count_words(source.select("value"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -31,6 +32,7 @@ def word_count_stream(
 
 
 def current_counts(spark: SparkSession, topic: str) -> DataFrame:
+    """The latest published count of every word."""
     records = topics.read_topic(spark, topic)
     last = latest_by_key(records.select("key", "batch_id", "value"), "key", "batch_id")
     return last.select(F.col("key").cast("string").alias("word"), F.col("value").cast("bigint").alias("count"))
