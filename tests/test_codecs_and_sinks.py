@@ -125,3 +125,19 @@ def test_topic_batches_are_idempotent(spark, scratch_dir):
     topics.write_batch(records, path, 0)
     topics.write_batch(records, path, 0)
     assert topics.read_topic(spark, path).count() == 1
+
+
+def test_summary_topic_round_trip(spark, scratch_dir):
+    from marquee.schemas import SUMMARY
+
+    summaries = spark.createDataFrame(
+        [(1, "", "Alpha ", 3, 7.0), (20, None, ", Beta, The ", 1, 5.0), (2**40, "1999", "Ünï 映画", 2, 7.5)],
+        "movieId BIGINT, year STRING, title STRING, ratingCount BIGINT, ratingTotal DOUBLE",
+    )
+    path = os.path.join(scratch_dir, "topic")
+    files.publish_summaries(summaries, path)
+    back = topics.read_topic(spark, path)
+    decoded = back.select(key_to_long(F.col("key")).alias("k"), F.from_json("value", SUMMARY).alias("s"))
+    assert decoded.filter("k <> s.movieId").count() == 0
+    assert '"year":null' in "".join(r["value"] for r in back.collect())
+    assert_same_rows(decoded.select("s.*").collect(), summaries.collect())
