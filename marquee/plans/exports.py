@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import store
 from marquee.plans import batch
 from marquee.plans.streams import Run
+from marquee.session import shared_dir
 from marquee.sources import files, topics
 from marquee.sources.catalog import load_catalog
 from marquee.sources.feeds import read_feed
@@ -16,7 +19,8 @@ from marquee.streaming.keyed_store import KeyedLog
 def catalog_load_from_files(spark: SparkSession, raw_dir: str, database: str = "movielens") -> DataFrame:
     """Load the raw catalog files under ``raw_dir`` into a fresh curated table."""
     run = Run(spark, "catalog-load")
-    table, _ = load_catalog(spark, database, raw_dir, run.path("movie"))
+    location = os.path.join(shared_dir(spark), f"{database}.db")
+    table, _ = load_catalog(spark, database, raw_dir, run.path("movie"), location)
     return table
 
 

@@ -17,10 +17,14 @@ from marquee.operators.movies import scan_movie_csv
 log = logging.getLogger(__name__)
 
 
-def register_catalog(spark: SparkSession, database: str, raw_dir: str, curated_dir: str) -> None:
-    """Create the database, the external table over the raw catalog files and the
-    curated Parquet table, and the raw three-column view ``<database>_movie_raw``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+def register_catalog(
+    spark: SparkSession, database: str, raw_dir: str, curated_dir: str, location: str | None = None
+) -> None:
+    """Create the database (at ``location`` when given), the external table over the
+    raw catalog files and the curated Parquet table, and the raw three-column view
+    ``<database>_movie_raw``."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     # Both tables are external: re-registering them points the names at this load's
     # folders and leaves every data file in place.
     spark.sql(f"DROP TABLE IF EXISTS {database}.movie_lines")
@@ -37,13 +41,15 @@ def register_catalog(spark: SparkSession, database: str, raw_dir: str, curated_d
     raw.createOrReplaceTempView(f"{database}_movie_raw")
 
 
-def load_catalog(spark: SparkSession, database: str, raw_dir: str, curated_dir: str) -> tuple[DataFrame, int]:
+def load_catalog(
+    spark: SparkSession, database: str, raw_dir: str, curated_dir: str, location: str | None = None
+) -> tuple[DataFrame, int]:
     """Load the raw catalog files into the curated movie table and report its size.
 
     Headers (rows whose title is ``title``) are dropped; nothing else is cleaned.
     Genres become an array split on every ``|``.
     """
-    register_catalog(spark, database, raw_dir, curated_dir)
+    register_catalog(spark, database, raw_dir, curated_dir, location)
     spark.sql(
         f"INSERT OVERWRITE TABLE {database}.movie "
         f"SELECT movieId, title, split(genre, '[|]') FROM {database}_movie_raw WHERE title <> 'title'"
