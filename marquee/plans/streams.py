@@ -22,7 +22,7 @@ from marquee.sources.feeds import stream_feed
 from marquee.streaming import archive, denormalize, ingest, summary
 from marquee.streaming import rankings as live_rankings
 from marquee.streaming import words as live_words
-from marquee.streaming.runner import run_bounded
+from marquee.streaming.runner import run_bounded, stream_session
 
 ACTIVE_SINCE = 1772323200  # 2026-03-01 00:00:00 UTC, epoch seconds
 
@@ -129,6 +129,7 @@ def enrich_live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rating count and total per movie from the denormalized stream."""
+    spark = stream_session(spark)
     run = Run(spark, "summary")
     source = stream_feed(spark, data_dir, "enriched_feed").select("offset", "key", "value")
     summary.rating_summary_stream(spark, source, run.path("summary-topic"), run.path("rejects"), run.checkpoint("s"))
@@ -138,6 +139,7 @@ def rating_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: catalog and ratings denormalized, then summarized from the
     denormalized topic."""
+    spark = stream_session(spark)
     run = Run(spark, "live-summary")
     enriched_topic = _denormalize(spark, data_dir, run)
     summary.summary_job(spark, enriched_topic, run.path("summary-topic"), run.path("summary"))
@@ -158,6 +160,7 @@ def summary_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts over the text stream."""
+    spark = stream_session(spark)
     run = Run(spark, "word-count")
     live_words.word_count_job(spark, data_dir, "text_feed", run.path("words-topic"), run.checkpoint("words"))
     return live_words.current_counts(spark, run.path("words-topic"))
@@ -168,6 +171,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_movies(spark: SparkSession, data_dir: str, n: int = 10, min_count: int = 20) -> DataFrame:
     """The best-rated movies, re-ranked after every micro-batch."""
+    spark = stream_session(spark)
     run = Run(spark, "top-movies")
     rows = import_enriched(stream_feed(spark, data_dir, "enriched_feed").select("offset", "key", "value")).rows
     keyed = rows.filter(F.col("key_id").isNotNull() & F.col("movieId").isNotNull())
@@ -183,6 +187,7 @@ def stream_top_movies(spark: SparkSession, data_dir: str, n: int = 10, min_count
 
 def stream_top_genres(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The genres with most ratings, re-ranked after every micro-batch."""
+    spark = stream_session(spark)
     run = Run(spark, "top-genres")
     rows = import_enriched(stream_feed(spark, data_dir, "enriched_feed").select("offset", "key", "value")).rows
     totals = rankings.genre_totals(rows.filter(F.col("movieId").isNotNull()))
@@ -197,6 +202,7 @@ def stream_top_genres(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 def stream_active_user_feed(spark: SparkSession, data_dir: str, since: int = ACTIVE_SINCE, n: int = 10) -> DataFrame:
     """The most active users since the cutoff, re-ranked after every micro-batch."""
+    spark = stream_session(spark)
     run = Run(spark, "active-users")
     parsed = parse_ratings_strict(stream_feed(spark, data_dir, "rating_feed").select("offset", "value"))
     activity = rankings.user_activity(parsed.rows, since)

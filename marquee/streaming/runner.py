@@ -7,6 +7,7 @@ in the checkpoint folder, so a later run continues where the last one stopped.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -29,3 +30,19 @@ def run_bounded(writer: DataStreamWriter, checkpoint: str, name: str | None = No
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for stateful streaming queries with a chosen number of state partitions.
+
+    A stateful query keeps the number of shuffle partitions of its first run for ever
+    (it is stored in the checkpoint), and each partition commits its own state store
+    every micro-batch. The count is therefore chosen here, per query, defaulting to the
+    cluster's cores, instead of inheriting whatever the caller's session holds. The
+    caller's session is not changed; the new one shares its SparkContext.
+    """
+    session = spark.newSession()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return session
