@@ -28,14 +28,33 @@ def top_movies(summary: DataFrame, n: int = 10, min_count: int = 20) -> DataFram
     )
 
 
-def genre_totals(rows: DataFrame) -> DataFrame:
-    """Count and total of ratings per genre. A rating counts once for each distinct
-    non-empty genre of its movie; ``-`` (no genres) and null genres count nowhere."""
+def _genres(rows: DataFrame, *cols) -> DataFrame:
     genres = F.array_distinct(
         F.filter(F.split(F.col("genres"), r"\|"), lambda g: (F.length(g) > 0) & (g != F.lit("-")))
     )
-    exploded = rows.filter(F.col("genres").isNotNull()).select(F.explode(genres).alias("genre"), "rating")
-    return exploded.groupBy("genre").agg(
+    return rows.filter(F.col("genres").isNotNull()).select(F.explode(genres).alias("genre"), "rating", *cols)
+
+
+def rating_week(ts: Column) -> Column:
+    """The Monday starting the week of an epoch-seconds time, as a DATE, independent
+    of the session time zone (1970-01-05 was a Monday)."""
+    return F.date_from_unix_date((F.floor((ts - F.lit(345600)) / F.lit(604800)) * 7 + 4).cast("int"))
+
+
+def genre_trend(rows: DataFrame) -> DataFrame:
+    """Count, total and average rating per genre and week of the rating's own time."""
+    weekly = _genres(rows.filter(F.col("timestamp").isNotNull()), rating_week(F.col("timestamp")).alias("week"))
+    return weekly.groupBy("genre", "week").agg(
+        F.count(F.lit(1)).alias("ratingCount"),
+        F.sum(F.col("rating").cast("double")).alias("ratingTotal"),
+        F.avg(F.col("rating").cast("double")).alias("average"),
+    )
+
+
+def genre_totals(rows: DataFrame) -> DataFrame:
+    """Count and total of ratings per genre. A rating counts once for each distinct
+    non-empty genre of its movie; ``-`` (no genres) and null genres count nowhere."""
+    return _genres(rows).groupBy("genre").agg(
         F.count(F.lit(1)).alias("ratingCount"), F.sum(F.col("rating").cast("double")).alias("ratingTotal")
     )
 

@@ -260,3 +260,8 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, the number of ratings of each value."""
     return ratings.rating_histogram(strict_ratings(spark, data_dir))
+
+
+def genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count, total and average per genre and week of rating time."""
+    return rankings.genre_trend(enriched_rows(spark, data_dir).filter(F.col("movieId").isNotNull()))

@@ -26,7 +26,7 @@ def archive_stream(
     """Archive the non-null values of ``source`` under ``out_path``."""
     values = source.filter(F.col("value").isNotNull()).select("value")
     writer = values.writeStream.format("json").option("path", out_path).option("maxRecordsPerFile", max_records)
-    return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def read_archive(spark: SparkSession, out_path: str) -> DataFrame:

@@ -81,7 +81,7 @@ def catalog_publish(
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(publish)
-    return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def maintain_catalog_table(
@@ -98,7 +98,7 @@ def maintain_catalog_table(
         table.write(rows, batch_id)
 
     writer = stream.writeStream.foreachBatch(upsert)
-    return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def enrich_batch(
@@ -151,7 +151,7 @@ def rating_denormalize(
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(publish)
-    return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def read_enriched_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -192,7 +192,7 @@ def live_enrichment(
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(step)
-    return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def denormalize_job(

@@ -61,9 +61,7 @@ def rating_ingest(
     keyed = keyed_ratings(rating_ops.parse_ratings_lenient(feed), with_movie)
     store = rating_store(store_path)
     writer = keyed.writeStream.foreachBatch(lambda batch, batch_id: store.write(spread(batch), batch_id))
-    if interval is None:
-        return runner.run_bounded(writer, checkpoint, None)
-    return runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def enriched_rating_ingest(
@@ -107,9 +105,7 @@ def enriched_rating_ingest(
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(upsert)
-    if interval is None:
-        return runner.run_bounded(writer, checkpoint)
-    return runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def store_rows(spark: SparkSession, store_path: str) -> DataFrame:

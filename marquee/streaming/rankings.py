@@ -34,7 +34,7 @@ def ranking_stream(
         )
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-    return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def current_ranking(spark: SparkSession, out_path: str) -> DataFrame:

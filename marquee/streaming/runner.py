@@ -23,6 +23,14 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None
     return writer.start()
 
 
+def run(writer: DataStreamWriter, checkpoint: str, interval: str | None = None):
+    """A bounded run when ``interval`` is None (returns None once done), else the
+    started continuous query."""
+    if interval is None:
+        return run_bounded(writer, checkpoint)
+    return start(writer, checkpoint, interval)
+
+
 def run_bounded(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
     """Process everything available, then stop; errors of the query are raised."""
     query = start(writer, checkpoint, None, name)

@@ -105,7 +105,7 @@ def summary_table_stream(
         batch.unpersist()
 
     writer = source.writeStream.foreachBatch(upsert)
-    return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def table_rows(spark: SparkSession, table: KeyedLog) -> DataFrame:

@@ -28,7 +28,7 @@ def word_count_stream(
         topics.write_batch(records, target_topic, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    return runner.run_bounded(writer, checkpoint) if interval is None else runner.start(writer, checkpoint, interval)
+    return runner.run(writer, checkpoint, interval)
 
 
 def current_counts(spark: SparkSession, topic: str) -> DataFrame:
