@@ -16,21 +16,26 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory. Only a
-    local-mode session without one gets a fresh folder of its own; a cluster session
-    without a shared folder is an error, because a machine-local folder would not
-    survive the loss of an executor.
+    local-mode session without one gets a fresh folder of its own (set as the
+    context's checkpoint directory); a cluster session without a shared folder is an
+    error, because a machine-local folder would not survive the loss of an executor.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
         path = tempfile.mkdtemp(prefix="marquee-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
+    return local_path(path)
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://") :]
+    if path.startswith("file:"):
+        return path[len("file:") :]
     return path
 
 

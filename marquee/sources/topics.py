@@ -22,7 +22,7 @@ TOPIC_FILE_SCHEMA = "key BINARY, value STRING, seq BIGINT, batch_id BIGINT"
 
 def ensure_dir(path: str) -> str:
     """Create a local folder if needed; other storage creates folders on write."""
-    if "://" not in path:
+    if ":" not in path.split("/")[0]:
         os.makedirs(path, exist_ok=True)
     return path
 

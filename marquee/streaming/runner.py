@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marquee.session import shared_dir
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start a query; ``interval=None`` means a bounded run over what is available."""
@@ -49,6 +51,7 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     cluster's cores, instead of inheriting whatever the caller's session holds. The
     caller's session is not changed; the new one shares its SparkContext.
     """
+    shared_dir(spark)  # resolve the shared folder on the context the new session shares
     session = spark.newSession()
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", str(partitions))
