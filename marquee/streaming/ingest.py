@@ -27,18 +27,19 @@ REJECTS_SCHEMA = "offset BIGINT, value STRING"
 
 
 def rating_store(path: str) -> KeyedLog:
-    """The keyed rating store written by the ingest."""
-    return KeyedLog(path, STORE_SCHEMA, "row_key", "write_seq")
+    """The keyed rating store written by the ingest. It grows with the ratings, so it
+    is not snapshotted while streaming; a compaction job rewrites it when wanted."""
+    return KeyedLog(path, STORE_SCHEMA, "row_key", "write_seq", snapshot_every=0)
 
 
 def enriched_store(path: str) -> KeyedLog:
-    """The keyed rating store with the catalog's labels."""
-    return KeyedLog(path, ENRICHED_STORE_SCHEMA, "row_key", "write_seq")
+    """The keyed rating store with the catalog's labels (not snapshotted, as above)."""
+    return KeyedLog(path, ENRICHED_STORE_SCHEMA, "row_key", "write_seq", snapshot_every=0)
 
 
 def quarantine(path: str) -> KeyedLog:
     """Rejected records, kept with their offset and value."""
-    return KeyedLog(path, REJECTS_SCHEMA, "offset", "offset")
+    return KeyedLog(path, REJECTS_SCHEMA, "offset", "offset", snapshot_every=0)
 
 
 def rating_ingest(

@@ -34,7 +34,9 @@ class KeyedLog:
     ):
         """``schema`` is the DDL of the rows without ``batch_id``; ``order`` breaks
         ties within a batch (or alone decides, with ``batch_first=False``);
-        ``deleted`` names a boolean column marking deletions."""
+        ``deleted`` names a boolean column marking deletions. Snapshots suit tables of
+        bounded size that are read while streaming (a catalog, a summary per movie);
+        ``snapshot_every=0`` turns them off for logs that grow with the data."""
         self.path = path
         self.schema = schema
         self.key = key
