@@ -27,14 +27,16 @@ REJECTS_SCHEMA = "offset BIGINT, value STRING"
 
 
 def rating_store(path: str) -> KeyedLog:
-    """The keyed rating store written by the ingest. It grows with the ratings, so it
-    is not snapshotted while streaming; a compaction job rewrites it when wanted."""
-    return KeyedLog(path, STORE_SCHEMA, "row_key", "write_seq", snapshot_every=0)
+    """The keyed rating store written by the ingest. Each write carries its record's
+    offset, and of writes to one key the highest offset is current, whatever order the
+    batches arrived in. The store grows with the ratings, so it is not snapshotted
+    while streaming; a compaction job rewrites it when wanted."""
+    return KeyedLog(path, STORE_SCHEMA, "row_key", "write_seq", snapshot_every=0, batch_first=False)
 
 
 def enriched_store(path: str) -> KeyedLog:
     """The keyed rating store with the catalog's labels (not snapshotted, as above)."""
-    return KeyedLog(path, ENRICHED_STORE_SCHEMA, "row_key", "write_seq", snapshot_every=0)
+    return KeyedLog(path, ENRICHED_STORE_SCHEMA, "row_key", "write_seq", snapshot_every=0, batch_first=False)
 
 
 def quarantine(path: str) -> KeyedLog:
