@@ -20,9 +20,10 @@ def normalize_genres(genres: Column) -> Column:
 
 def _catalog_lines(feed: DataFrame) -> tuple[DataFrame, Column]:
     """Catalog lines with the trailing CR removed; header lines starting with ``movie``
-    are skipped before any parsing."""
+    are skipped before any parsing. Removing a trailing CR cannot change a line's first
+    characters, so the header test reads the raw value and reaches the Parquet scan."""
     line = drop_trailing_cr(F.col("value"))
-    lines = feed.filter(F.col("value").isNotNull() & ~line.startswith("movie"))
+    lines = feed.filter(F.col("value").isNotNull() & ~F.col("value").startswith("movie"))
     return lines, line
 
 

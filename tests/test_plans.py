@@ -40,3 +40,16 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_no_python_evaluation(spark, sf001, name):
     text = plan(getattr(batch, name)(spark, sf001))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+@pytest.mark.parametrize("name", ["rating_lines_strict", "movie_lines_clean", "enriched_json_import"])
+def test_parsing_runs_after_the_spread(spark, sf001, name):
+    # explain() prints the tree top-down, so anything below the round-robin exchange
+    # (the spread of an unsplittable input) is printed after it.
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(batch, name)(spark, sf001).explain()
+    text = out.getvalue()
+    assert "RoundRobinPartitioning" in text
+    below = text.split("RoundRobinPartitioning", 1)[1]
+    assert "RLIKE" not in below and "regexp" not in below and "from_json" not in below
