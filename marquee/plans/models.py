@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators import recommend, store
 from marquee.plans import batch
 from marquee.plans.streams import Run
+from marquee.session import shared_dir
 from marquee.sources.feeds import read_feed
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,14 @@ def training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.training_ratings(cells).rows
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, lineage cut: the model jobs
+    read their training pairs several times (mean, fit, scoring), and a lost executor
+    then re-reads the checkpoint instead of re-running the store scan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def recommendation_job(spark: SparkSession, store_path: str, out_dir: str, k: int = 10) -> dict:
     """Nightly job: read the whole store, fit ALS, publish the best ``k`` movies per user
     and users per movie as a new version of the score tables.
@@ -60,7 +69,7 @@ def als_recommendation_job(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def als_movie_audience(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every movie, the users the model scores highest, written as a score table."""
     run = Run(spark, "als-audience")
-    training = training_pairs(spark, data_dir)
+    training = materialized(training_pairs(spark, data_dir))
     model = recommend.fit(training)
     recommend.best_users_per_movie(model, k).write.mode("errorifexists").parquet(run.path("audience"))
     return spark.read.parquet(run.path("audience"))
@@ -68,7 +77,7 @@ def als_movie_audience(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def als_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's score for every training pair, next to the pair's averaged rating."""
-    training = training_pairs(spark, data_dir)
+    training = materialized(training_pairs(spark, data_dir))
     return recommend.score_pairs(recommend.fit(training), training)
 
 
@@ -76,7 +85,7 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str, cutoff_batch: int = HOL
     """The model's error on pairs written after the cutoff, against the training mean."""
     current = store.current_rows(read_feed(spark, data_dir, "rating_store"))
     sided = current.withColumn("_test", F.col("batch_id") >= cutoff_batch)
-    pairs = recommend.training_ratings(sided, ["_test"]).rows
+    pairs = materialized(recommend.training_ratings(sided, ["_test"]).rows)
     training = pairs.filter(~F.col("_test")).drop("_test")
     test = pairs.filter(F.col("_test")).drop("_test")
     return recommend.holdout_rmse(training, test)

@@ -81,3 +81,20 @@ def test_training_rejects_bad_cells(spark):
     parsed = recommend.training_ratings(cells)
     assert [(r["userId"], r["movieId"], r["rating"]) for r in parsed.rows.collect()] == [(1, 10, 4.5)]
     assert parsed.rejects.count() == 5
+
+
+def test_movie_audiences_are_ranked(spark, sf001):
+    training = models.training_pairs(spark, sf001)
+    model = recommend.fit(training)
+    best = recommend.best_users_per_movie(model, 10).collect()
+    per_movie = {}
+    for r in best:
+        per_movie.setdefault(r["movieId"], []).append((r["rank"], r["userId"], r["score"]))
+    n_users = training.select("userId").distinct().count()
+    assert len(per_movie) == training.select("movieId").distinct().count()
+    for recs in per_movie.values():
+        recs.sort()
+        assert len(recs) == min(10, n_users)
+        assert len({u for _, u, _ in recs}) == len(recs)
+        scores = [s for _, _, s in recs]
+        assert all(math.isfinite(s) for s in scores) and scores == sorted(scores, reverse=True)
