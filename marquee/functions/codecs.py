@@ -63,11 +63,6 @@ def key_to_long(key: Column) -> Column:
     return F.when(F.octet_length(key) == 8, F.conv(F.hex(key), 16, -10).cast("bigint"))
 
 
-def string_to_key(s: Column) -> Column:
-    """A string key as its UTF-8 bytes."""
-    return s.cast("binary")
-
-
 def rating_text(rating: Column) -> Column:
     """A rating right-aligned in 8 characters with 2 decimals, such as ``    4.50``."""
     return F.format_string("%8.2f", rating)

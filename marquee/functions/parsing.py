@@ -21,11 +21,6 @@ def strict_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def fits_int(value: Column) -> Column:
-    """True for a value within the 32-bit integer range."""
-    return value.between(-(2**31), 2**31 - 1)
-
-
 def finite_float(text: Column) -> Column:
     """A finite decimal number as FLOAT, else null (NaN, infinities and junk give null)."""
     number = F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("float")

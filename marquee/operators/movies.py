@@ -164,11 +164,6 @@ def scan_movie_csv(feed: DataFrame) -> DataFrame:
     )
 
 
-def genre_array(genre: Column) -> Column:
-    """Split a genre field on every ``|``; the no-genre marker stays one element."""
-    return F.split(genre, r"\|")
-
-
 # --- catalog views --------------------------------------------------------------------
 
 

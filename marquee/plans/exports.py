@@ -13,7 +13,6 @@ from marquee.session import shared_dir
 from marquee.sources import files, topics
 from marquee.sources.catalog import load_catalog
 from marquee.sources.feeds import read_feed
-from marquee.streaming.keyed_store import KeyedLog
 
 
 def catalog_load_from_files(spark: SparkSession, raw_dir: str, database: str = "movielens") -> DataFrame:
@@ -70,8 +69,3 @@ def rating_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = store.merge_rows(existing, updates)
     merged.write.mode("errorifexists").parquet(run.path("store-v1"))
     return spark.read.parquet(run.path("store-v1"))
-
-
-def compacted_log(spark: SparkSession, log: KeyedLog, target: str) -> DataFrame:
-    """A keyed log's current table written as one new table."""
-    return log.compact(spark, target)

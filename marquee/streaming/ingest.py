@@ -7,8 +7,6 @@ shuffle: de-duplication of keys happens when the store is read or compacted.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,8 +112,3 @@ def enriched_rating_ingest(
 def store_rows(spark: SparkSession, store_path: str) -> DataFrame:
     """Current ``row_key, uid, mid, rt`` of a store written by the ingest."""
     return rating_store(store_path).current(spark).select("row_key", "uid", "mid", "rt")
-
-
-def checkpoint_dir(base: str, name: str) -> str:
-    """The checkpoint folder of a named query under ``base``."""
-    return os.path.join(base, "checkpoints", name)
