@@ -43,13 +43,14 @@ def run_bounded(writer: DataStreamWriter, checkpoint: str, name: str | None = No
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """A session for stateful streaming queries with a chosen number of state partitions.
+    """A session for streaming jobs with a chosen number of shuffle partitions.
 
     A stateful query keeps the number of shuffle partitions of its first run for ever
     (it is stored in the checkpoint), and each partition commits its own state store
-    every micro-batch. The count is therefore chosen here, per query, defaulting to the
-    cluster's cores, instead of inheriting whatever the caller's session holds. The
-    caller's session is not changed; the new one shares its SparkContext.
+    every micro-batch; the jobs run inside ``foreachBatch`` shuffle with the same
+    setting. The count is therefore chosen here, per job, defaulting to the cluster's
+    cores, instead of inheriting whatever the caller's session holds. The caller's
+    session is not changed; the new one shares its SparkContext.
     """
     shared_dir(spark)  # resolve the shared folder on the context the new session shares
     session = spark.newSession()
