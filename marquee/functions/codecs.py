@@ -16,6 +16,9 @@ _ACCEPTS = {
     "string": ("STRING",),
 }
 _CORRUPT = "_corrupt"
+# A value that is one JSON object starts with "{" and ends with "}", blanks aside;
+# Spark's reader would otherwise accept text after a complete object.
+ONE_OBJECT = r"(?s)^\s*\{.*\}\s*\z"
 
 
 def bind_json(value: Column, fields: list[tuple[str, str]]) -> tuple[Column, Column]:
@@ -29,7 +32,7 @@ def bind_json(value: Column, fields: list[tuple[str, str]]) -> tuple[Column, Col
     """
     ddl = ", ".join(f"`{name}` VARIANT" for name, _ in fields) + f", {_CORRUPT} STRING"
     parsed = F.from_json(value, ddl, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    ok = value.isNotNull() & parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+    ok = value.isNotNull() & value.rlike(ONE_OBJECT) & parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
     typed = []
     for name, dtype in fields:
         raw = parsed.getField(name)

@@ -37,11 +37,13 @@ def test_json_binding_is_all_or_nothing(spark):
         None,
         '{"movieId":null,"rating":3}',
         '{"movieId":1.5,"rating":3}',
+        '{"movieId":1,"rating":3} trailing',
+        ' {"movieId":2,"rating":3}\n',
     ]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, value STRING")
     record, ok = bind_json(F.col("value"), ENRICHED_FIELDS)
     got = {r["i"]: (r["ok"], r["r"]) for r in df.select("i", ok.alias("ok"), record.alias("r")).collect()}
-    assert [i for i in got if got[i][0]] == [0, 3, 8]
+    assert [i for i in got if got[i][0]] == [0, 3, 8, 11]
     assert got[0][1]["title"] == "A " and got[0][1]["rating"] == 4.5
     assert got[3][1]["movieId"] == 1 and got[3][1]["title"] is None
     assert got[8][1]["movieId"] is None and got[8][1]["rating"] == 3.0
