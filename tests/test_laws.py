@@ -70,3 +70,18 @@ def test_word_count_total_equals_token_count(spark, odd):
 
     tokens = sum(len([t for t in re.split(r"[^a-zA-Z0-9_]+", r["value"].lower()) if t]) for r in lines)
     assert counts.agg(F.sum("count")).first()[0] == tokens
+
+
+def test_quality_report_agrees_with_the_parsers(spark, odd):
+    report = batch.rating_quality_report(spark, odd).agg(
+        F.sum("records").alias("records"),
+        F.sum("nulls").alias("nulls"),
+        F.sum("headers").alias("headers"),
+        F.sum("accepted").alias("accepted"),
+        F.sum("rejected").alias("rejected"),
+        F.sum("lenient_kept").alias("kept"),
+    ).first()
+    assert report["records"] == read_feed(spark, odd, "rating_feed").count()
+    assert report["accepted"] == batch.rating_lines_strict(spark, odd).count()
+    assert report["kept"] == batch.rating_lines_lenient(spark, odd).count()
+    assert report["records"] == report["nulls"] + report["headers"] + report["accepted"] + report["rejected"]
