@@ -9,10 +9,9 @@ never merged but probed by binary search for the candidates that came out of the
 lists; and pairs that reach the required overlap are kept.
 
 Equal sets count once from the start, however many documents have them. In a list of
-many sets, each is first compared with its neighbours in size and with the smallest one;
-when the links found this way have joined the list into one component, nothing is left
-to compare, so a large group of near copies costs a few comparisons per member. What is
-still apart is then compared in full.
+many sets, each is first compared with its neighbours in size and with the smallest one.
+What these links join into one component needs no more comparing; the rest of the list is
+compared in full, on small bitmaps that rule out nearly all pairs without moving a set.
 """
 
 from __future__ import annotations
@@ -34,8 +33,10 @@ from marquee.session import checked_broadcast
 SHINGLE = 4
 PERCENT = 85
 NEIGHBOURS = 3
-COMMON_IN_SLICE = 2
-COMMON_TOKENS = 1 << 18
+COMMON_IN_PARTITION = 3
+COMMON_TOKENS = 1 << 20
+COUNTER_BITS = 24
+SKETCH_BITS = 11
 FILTER_BITS = 26
 
 
@@ -68,26 +69,51 @@ def _runs(first: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start + np.arange(len(run)), run
 
 
+def _sketches(grams: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """A bitmap of each set's shingles, by the leading bits of their hashes."""
+    cells = np.zeros((len(first) - 1, 1 << SKETCH_BITS), dtype=bool)
+    cells[np.repeat(np.arange(len(cells)), np.diff(first)), grams >> np.uint64(64 - SKETCH_BITS)] = True
+    return [row.tobytes() for row in np.packbits(cells, axis=1)]
+
+
+def _may_overlap(n: np.ndarray, sketch: np.ndarray, m: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes ``n`` and ``m`` can reach the overlap: every bit set in one
+    sketch only stands for a shingle that the other set lacks."""
+    most = np.minimum(
+        n - np.bitwise_count(sketch & ~other).sum(axis=-1, dtype=np.int64),
+        m - np.bitwise_count(other & ~sketch).sum(axis=-1, dtype=np.int64),
+    )
+    return 100 * most >= percent * (n + m - most)
+
+
+def _stacked(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), dtype=np.uint64).reshape(len(sketches), -1)
+
+
 def _name_sets(n: int):
-    """A row per document with its set's name and size, and a row per shingle that many
-    different sets of a slice share."""
+    """A row per document with its set's name, size and sketch, and a row per shingle that
+    several sets of a partition share."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(1 << COUNTER_BITS, dtype=np.uint8)
         for batch in batches:
             for part in text_slices(batch):
                 grams, first, names = _distinct_sets(part.column("text"), n)
                 _, once = np.unique(names, return_index=True)
                 tokens, counts = np.unique(grams[_runs(first, once)[0]], return_counts=True)
-                common = counts >= COMMON_IN_SLICE
+                cells = tokens >> np.uint64(64 - COUNTER_BITS)
+                upto = np.minimum(counters[cells] + counts, 255)
+                counters[cells] = upto
+                common = upto >= COMMON_IN_PARTITION
                 tokens, counts = tokens[common].view(np.int64), counts[common]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.concat_arrays([part.column("doc_id").cast(pa.int64()), pa.nulls(len(tokens), pa.int64())]),
                         pa.array(np.concatenate([names, tokens])),
                         pa.array(np.concatenate([np.diff(first), counts])),
-                        pa.array(np.arange(len(names) + len(tokens)) >= len(names)),
+                        pa.concat_arrays([pa.array(_sketches(grams, first), pa.binary()), pa.nulls(len(tokens), pa.binary())]),
                     ],
-                    names=["doc_id", "name", "n", "is_shingle"],
+                    names=["doc_id", "name", "n", "sketch"],
                 )
 
     return name
@@ -96,7 +122,7 @@ def _name_sets(n: int):
 def _common_shingles(named: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most common shingles and their counts, at most ``COMMON_TOKENS`` of them. They
     only decide which shingles are compared first, not which sets are linked."""
-    counts = named.filter("is_shingle").groupBy("name").agg(F.sum("n").alias("n"))
+    counts = named.filter("sketch IS NULL").groupBy("name").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "name").limit(COMMON_TOKENS).toArrow()
     tokens = rows.column("name").to_numpy().view(np.uint64)
     order = np.argsort(tokens)
@@ -160,11 +186,56 @@ def _inverted_lists(docs: DataFrame, n: int, percent: int, common: Broadcast) ->
     return stored(lists.filter("place > 1 OR NOT last").drop("last"), "lists")
 
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct ``high`` and ``low`` names of two sets whose sizes allow the overlap."""
-    fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    pairs = pairs.filter(fits & (F.col("a") != F.col("b")))
-    return pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+def _close_pairs(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Neighbours in the inverted lists, as ``high`` and ``low`` names, whose sizes and
+    sketches allow the overlap."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            n, m = batch.column("n").to_numpy(), batch.column("m").to_numpy()
+            good = _may_overlap(n, _stacked(batch.column("sketch")), m, _stacked(batch.column("other")), percent)
+            yield batch.select(["high", "low"]).filter(pa.array(good))
+
+    near = F.explode(F.array_compact(F.array(*[f"near_{k}" for k in range(NEIGHBOURS + 1)]))).alias("near")
+    fits = F.least("n", "near.n") * 100 >= F.greatest("n", "near.n") * percent
+    pairs = lists.select("name", "n", near).filter(fits & (F.col("name") != F.col("near.name")))
+    pairs = pairs.select(F.greatest("name", "near.name").alias("high"), F.least("name", "near.name").alias("low")).distinct()
+    both = pairs.join(sketches.withColumnRenamed("name", "high"), "high")
+    both = both.join(sketches.select(F.col("name").alias("low"), F.col("n").alias("m"), F.col("sketch").alias("other")), "low")
+    return both.select("high", "low", "n", "sketch", "m", "other").mapInArrow(compare, "high long, low long")
+
+
+def _pairs_apart(percent: int):
+    """Pairs within inverted lists that are in different components and whose sketches
+    allow the overlap. Rows come sorted by token and size; of a list, only the sketches of
+    sets that are not yet too small for the current one are held."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token, held = None, None
+        for batch in filter(len, batches):
+            tokens = batch.column("token").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(tokens)) + 1).tolist(), len(tokens)]
+            columns = [batch.column(c).to_numpy() for c in ("name", "n", "group")] + [_stacked(batch.column("sketch"))]
+            highs, lows = [], []
+            for start, end in zip(edges, edges[1:]):
+                rows = [c[start:end] for c in columns]
+                before = 0
+                if tokens[start] == token:
+                    before = len(held[0])
+                    rows = [np.concatenate(both) for both in zip(held, rows)]
+                name, n, group, sketch = rows
+                smallest = np.searchsorted(100 * n, percent * n)
+                for i in range(before, len(n)):
+                    lo = smallest[i]
+                    other = lo + np.flatnonzero(group[lo:i] != group[i])
+                    other = other[_may_overlap(n[i], sketch[i], n[other], sketch[other], percent)]
+                    highs.append(np.maximum(name[other], name[i]))
+                    lows.append(np.minimum(name[other], name[i]))
+                token, held = tokens[start], [c[smallest[-1] :] for c in rows]
+            pairs = np.unique(np.stack([np.concatenate(highs), np.concatenate(lows)], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["high", "low"])
+
+    return compare
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -224,12 +295,12 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     """
     docs = docs.select("doc_id", "text")
     context = docs.sparkSession.sparkContext
-    named = stored(docs.mapInArrow(_name_sets(shingle), "doc_id long, name long, n long, is_shingle boolean"), "sets")
+    named = stored(docs.mapInArrow(_name_sets(shingle), "doc_id long, name long, n long, sketch binary"), "sets")
     lists = _inverted_lists(docs, shingle, percent, context.broadcast(_common_shingles(named)))
 
-    near = F.explode(F.array_compact(F.array(*[f"near_{k}" for k in range(NEIGHBOURS + 1)]))).alias("near")
-    first = lists.select(F.col("name").alias("a"), "n", near).select("a", "n", F.col("near.name").alias("b"), F.col("near.n").alias("m"))
-    links = stored(_linked(docs, stored(_candidates(first, percent), "pairs"), shingle, percent), "links")
+    sketches = named.filter("sketch IS NOT NULL AND n > 0").select("name", "n", "sketch").dropDuplicates(["name"])
+    pairs = stored(_close_pairs(lists, sketches, percent), "pairs")
+    links = stored(_linked(docs, pairs, shingle, percent), "links")
     components = connected_components(links)
 
     # Lists that are still in several components: compare what is apart and not yet compared.
@@ -237,21 +308,15 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     placed = lists.join(components, lists["name"] == components["node"], "left").select("token", "name", "n", "place", group)
     apart = placed.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.max("place").alias("size"))
     apart = apart.filter((F.col("lo") < F.col("hi")) & (F.col("size") > NEIGHBOURS + 1)).select("token")
-    placed = stored(placed.join(apart, "token", "left_semi"), "apart")
-    other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("name", "n", "place", "group")])
-    rest = placed.join(other, "token").filter(
-        (F.col("place") - F.col("other_place") > NEIGHBOURS)
-        & (F.col("other_place") > 1)
-        & (F.col("group") != F.col("other_group"))
-        & (F.col("other_n") * 100 >= F.col("n") * percent)
-    )
-    rest = rest.select(F.col("name").alias("a"), "n", F.col("other_name").alias("b"), F.col("other_n").alias("m"))
-    pairs = stored(_candidates(rest, percent), "pairs")
-    if not pairs.isEmpty():
-        more = stored(_linked(docs, pairs, shingle, percent), "links")
-        components = connected_components(links.union(more))
-
-    members = named.filter("NOT is_shingle").join(components, named["name"] == components["node"], "left")
+    placed = placed.join(apart, "token", "left_semi").join(sketches.select("name", "sketch"), "name")
+    placed = placed.select("token", "name", "n", "group", "sketch").repartition("token").sortWithinPartitions("token", "n", "name")
+    more = placed.mapInArrow(_pairs_apart(percent), "high long, low long").distinct()
+    more = stored(more.join(pairs, ["high", "low"], "left_anti"), "pairs")
+    if not more.isEmpty():
+        links = links.union(stored(_linked(docs, more, shingle, percent), "links"))
+        components = connected_components(links)
+
+    members = named.filter("sketch IS NOT NULL").join(components, named["name"] == components["node"], "left")
     members = members.select("doc_id", "n", "name", F.coalesce("component", "name").alias("component"))
     lowest = members.filter("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return members.join(lowest, "component", "left").select(
