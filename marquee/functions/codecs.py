@@ -31,7 +31,8 @@ def bind_json(value: Column, fields: list[tuple[str, str]]) -> tuple[Column, Col
     variant so its JSON type can be checked without parsing the text twice.
     """
     ddl = ", ".join(f"`{name}` VARIANT" for name, _ in fields) + f", {_CORRUPT} STRING"
-    parsed = F.from_json(value, ddl, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(value, ddl, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", **strict})
     ok = value.isNotNull() & value.rlike(ONE_OBJECT) & parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
     typed = []
     for name, dtype in fields:

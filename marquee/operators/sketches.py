@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per movie (HyperLogLog++ with relative standard
-    deviation ``rsd``), with the exact record count. The estimate is clamped to
+def distinct_raters(ratings: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct users per movie (HyperLogLog sketches of up to
+    ``2**precision`` places, small for movies with few ratings), with the exact record count. The estimate is clamped to
     [1, count], which can only bring it closer to the true value."""
     return (
         ratings.groupBy("movieId")
-        .agg(F.count(F.lit(1)).alias("ratingCount"), F.approx_count_distinct("userId", rsd).alias("_est"))
+        .agg(F.count(F.lit(1)).alias("ratingCount"), F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(precision))).alias("_est"))
         .select(
             "movieId",
             "ratingCount",

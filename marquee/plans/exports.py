@@ -15,7 +15,7 @@ from marquee.sources.catalog import load_catalog
 from marquee.sources.feeds import read_feed
 
 
-def catalog_load_from_files(spark: SparkSession, raw_dir: str, database: str = "movielens") -> DataFrame:
+def catalog_load_from_files(spark: SparkSession, raw_dir: str, database: str = "film_catalog") -> DataFrame:
     """Load the raw catalog files under ``raw_dir`` into a fresh curated table."""
     run = Run(spark, "catalog-load")
     location = os.path.join(shared_dir(spark), f"{database}.db")

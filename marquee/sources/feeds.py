@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schemas import FEEDS
 from marquee.session import spread
+from marquee.sources.storage import is_folder
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -33,13 +34,12 @@ def stream_feed(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
 
     A feed is either a folder of files, or one file named ``<name>.parquet`` inside
     ``data_dir``; the file source needs a folder, so a single file is selected with a
-    glob filter on its folder. Feeds on cluster storage (``scheme://`` paths) are
-    folders.
+    glob filter on its folder. A missing feed is an error.
     """
     path = feed_path(data_dir, name)
     reader = spark.readStream.schema(FEEDS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" in path or os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

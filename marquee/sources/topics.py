@@ -1,9 +1,8 @@
 """Keyed topic transport.
 
 A topic is a folder of Parquet files with the columns ``key BINARY, value STRING,
-seq BIGINT`` under one ``batch_id=<n>`` folder per producing micro-batch. Writing a
-batch overwrites its own folder, so replaying a batch id after a failure leaves the
-topic unchanged. ``seq`` carries the source record's position (its offset) when there
+seq BIGINT`` under one ``batch_id=<n>`` folder per producing micro-batch. A batch id is
+published once, so replaying it after a failure leaves the topic unchanged. ``seq`` carries the source record's position (its offset) when there
 is one; within a key, ``(batch_id, seq)`` orders the records.
 
 Deployments with a Kafka cluster use :func:`kafka_stream` and :func:`write_kafka`
@@ -13,30 +12,36 @@ instead; they produce and consume the same columns.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOPIC_FILE_SCHEMA = "key BINARY, value STRING, seq BIGINT, batch_id BIGINT"
-
+from marquee.sources.storage import ensure_dir, exists, move
 
-def ensure_dir(path: str) -> str:
-    """Create a local folder if needed; other storage creates folders on write."""
-    if ":" not in path.split("/")[0]:
-        os.makedirs(path, exist_ok=True)
-    return path
+TOPIC_FILE_SCHEMA = "key BINARY, value STRING, seq BIGINT, batch_id BIGINT"
 
 
 def write_batch(records: DataFrame, path: str, batch_id: int) -> None:
-    """Publish one micro-batch of ``key, value, seq`` records (idempotent per batch id)."""
-    records.select("key", "value", F.col("seq").cast("bigint").alias("seq")).write.mode("overwrite").parquet(
-        os.path.join(path, f"batch_id={batch_id}")
-    )
+    """Publish one micro-batch of ``key, value, seq`` records, once per batch id.
+
+    The batch is written to a hidden folder and moved into place in one step, so readers
+    see all of it or nothing. A batch id that is already there was published before a
+    restart and is left as it is: consumers may have read it.
+    """
+    spark = records.sparkSession
+    target = os.path.join(path, f"batch_id={batch_id}")
+    if exists(spark, target):
+        return
+    staging = os.path.join(path, "_staging", uuid.uuid4().hex)
+    records.select("key", "value", F.col("seq").cast("bigint").alias("seq")).write.parquet(staging)
+    if not move(spark, staging, target):
+        raise OSError(f"could not publish batch {batch_id} to {path}")
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Every record published so far, with its ``batch_id``."""
-    return spark.read.schema(TOPIC_FILE_SCHEMA).parquet(ensure_dir(path))
+    return spark.read.schema(TOPIC_FILE_SCHEMA).parquet(ensure_dir(spark, path))
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,7 +49,7 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(TOPIC_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(ensure_dir(path))
+    return reader.parquet(ensure_dir(spark, path))
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:

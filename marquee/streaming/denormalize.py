@@ -207,9 +207,9 @@ def denormalize_job(
     catalog table and the rating stream, all checkpointed under ``out_dir``.
 
     With an ``interval`` the three queries run continuously and are returned. Without
-    one it is a bounded run that drains the catalog before the ratings, so no rating
-    misses a movie that arrived before the run. Returns the denormalized topic's path
-    for a bounded run.
+    one it is a bounded run, which returns the denormalized topic's path. Either way the
+    catalog that has arrived by the start is drained before the first rating is read, so
+    no rating misses a movie that arrived before the run.
     """
     catalog_topic = os.path.join(out_dir, "movies-topic")
     enriched_topic = os.path.join(out_dir, "enriched-topic")
@@ -218,6 +218,11 @@ def denormalize_job(
     def ck(name: str) -> str:
         return os.path.join(out_dir, "checkpoints", name)
 
+    if interval is not None:
+        catalog_publish(
+            spark, source_dir, movie_topic, catalog_topic, os.path.join(out_dir, "movie-rejects"), ck("movies"), interval=None
+        )
+        maintain_catalog_table(spark, catalog_topic, table, ck("catalog"), interval=None)
     args = dict(interval=interval)
     first = catalog_publish(
         spark, source_dir, movie_topic, catalog_topic, os.path.join(out_dir, "movie-rejects"), ck("movies"), **args

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.movies import latest_by_key
-from marquee.sources.topics import ensure_dir
+from marquee.sources.storage import ensure_dir
 
 
 class KeyedLog:
@@ -58,7 +58,7 @@ class KeyedLog:
             latest.write.mode("overwrite").parquet(os.path.join(self.snapshots, f"upto={batch_id}"))
 
     def log(self, spark: SparkSession) -> DataFrame:
-        ensure_dir(self.path)
+        ensure_dir(spark, self.path)
         return spark.read.schema(f"{self.schema}, batch_id BIGINT").parquet(self.path)
 
     def _snapshot(self, spark: SparkSession, upto: int | None) -> tuple[DataFrame | None, int]:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sources.topics import ensure_dir
+from marquee.sources.storage import ensure_dir
 from marquee.streaming import runner
 
 
@@ -39,6 +39,6 @@ def ranking_stream(
 
 def current_ranking(spark: SparkSession, out_path: str) -> DataFrame:
     """The ranking published by the latest batch."""
-    published = spark.read.parquet(ensure_dir(out_path))
+    published = spark.read.parquet(ensure_dir(spark, out_path))
     latest = published.select(F.max("batch_id")).scalar()
     return published.filter(F.col("batch_id") == latest).drop("batch_id")
