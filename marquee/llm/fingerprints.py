@@ -1,4 +1,4 @@
-"""MinHash fingerprints of documents, and near copies found through their bands.
+"""MinHash fingerprints of documents; ``bands`` joins near copies through them.
 
 A text's shingles (runs of five words) are hashed by many universal hash functions; the
 smallest value of each makes the fingerprint. Two fingerprints agree in about the share
@@ -51,10 +51,10 @@ def shingle_sets(text: pa.Array, n: int = SHINGLE, lower: bool = False) -> tuple
     return grams[places], np.searchsorted(places, words.first)
 
 
-def signatures(text: pa.Array) -> np.ndarray:
-    """A row of ``PERMUTATIONS`` 16-bit values per text; all ones without shingles."""
-    grams, first = shingle_sets(text)
-    out = np.full((len(text), PERMUTATIONS), 0xFFFF, dtype=">u2")
+def signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row of ``PERMUTATIONS`` 16-bit values per shingle set, given all shingles and where
+    each set begins; all ones for an empty set."""
+    out = np.full((len(first) - 1, PERMUTATIONS), 0xFFFF, dtype=">u2")
     full = np.flatnonzero(np.diff(first))
     if len(full):
         for p in range(PERMUTATIONS):
@@ -79,13 +79,13 @@ class Row:
 def _compare(rows: list[Row], last: bool) -> pa.RecordBatch:
     """Fingerprints of ordered rows and of their edited texts. The last row is only there
     to be compared with, unless it is the ``last`` of all."""
-    mine = signatures(pa.array([r.text for r in rows], pa.large_string()))
+    mine = signatures(*shingle_sets(pa.array([r.text for r in rows], pa.large_string())))
     wanted = [i for i, r in enumerate(rows) if not r.borrowed and (last or i < len(rows) - 1)]
     follows = [i + 1 < len(rows) and rows[i].doc_id is not None and rows[i + 1].block == rows[i].block for i in wanted]
     own = [rows[i].text for i in wanted]
     after = [rows[i + 1].text if f else "" for i, f in zip(wanted, follows)]
     edited = [t[: len(t) - len(t) // 4] + a[: len(t) // 4] for t, a in zip(own, after)]
-    changed = signatures(pa.array(edited, pa.large_string()))
+    changed = signatures(*shingle_sets(pa.array(edited, pa.large_string())))
     place = np.array(wanted, dtype=np.int64)
     near_next = (mine[place] == mine[np.minimum(place + 1, len(rows) - 1)]).mean(axis=1)
     return pa.RecordBatch.from_pydict(

@@ -35,9 +35,10 @@ PERCENT = 85
 NEIGHBOURS = 3
 COMMON_IN_PARTITION = 3
 COMMON_TOKENS = 1 << 20
-COUNTER_BITS = 24
+COUNTER_BITS = 23
 SKETCH_BITS = 11
 FILTER_BITS = 26
+POSTING = "token long, name long, n int"
 
 
 def _sort_runs(values: np.ndarray, first: np.ndarray) -> None:
@@ -46,7 +47,7 @@ def _sort_runs(values: np.ndarray, first: np.ndarray) -> None:
         values[start:end].sort()
 
 
-def _distinct_sets(text: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def distinct_sets(text: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct shingles in ascending order, where each text's begin, and a
     64-bit name of each set that equal sets share (zero for an empty set)."""
     grams, first = shingle_sets(text, n, lower=True)
@@ -95,15 +96,18 @@ def _name_sets(n: int):
     several sets of a partition share."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(1 << COUNTER_BITS, dtype=np.uint8)
+        # Two counters for each shingle: the lower one is rarely raised by other shingles.
+        counters = np.zeros((2, 1 << COUNTER_BITS), dtype=np.uint8)
         for batch in batches:
             for part in text_slices(batch):
-                grams, first, names = _distinct_sets(part.column("text"), n)
+                grams, first, names = distinct_sets(part.column("text"), n)
                 _, once = np.unique(names, return_index=True)
                 tokens, counts = np.unique(grams[_runs(first, once)[0]], return_counts=True)
-                cells = tokens >> np.uint64(64 - COUNTER_BITS)
-                upto = np.minimum(counters[cells] + counts, 255)
-                counters[cells] = upto
+                upto = np.full(len(tokens), 255)
+                for row, drop in zip(counters, (64 - COUNTER_BITS, 64 - 2 * COUNTER_BITS)):
+                    cells = (tokens >> np.uint64(drop)) & np.uint64((1 << COUNTER_BITS) - 1)
+                    row[cells] = raised = np.minimum(row[cells] + counts, 255)
+                    upto = np.minimum(upto, raised)
                 common = upto >= COMMON_IN_PARTITION
                 tokens, counts = tokens[common].view(np.int64), counts[common]
                 yield pa.RecordBatch.from_arrays(
@@ -137,7 +141,7 @@ def _rarest(n: int, percent: int, common: Broadcast):
         seen = np.empty(0, dtype=np.int64)
         for batch in batches:
             for part in text_slices(batch):
-                grams, first, names = _distinct_sets(part.column("text"), n)
+                grams, first, names = distinct_sets(part.column("text"), n)
                 sizes = np.diff(first)
                 _, once = np.unique(names, return_index=True)
                 once = once[(names[once] != 0) & ~np.isin(names[once], seen)]
@@ -169,10 +173,9 @@ def _rarest(n: int, percent: int, common: Broadcast):
     return rare
 
 
-def _inverted_lists(docs: DataFrame, n: int, percent: int, common: Broadcast) -> DataFrame:
-    """Rare shingles that two or more different sets hold: ``token``, ``name`` and size
-    ``n`` of each set, and its ``place`` in the token's list by size."""
-    postings = docs.select("text").mapInArrow(_rarest(n, percent, common), "token long, name long, n int")
+def _inverted_lists(postings: DataFrame) -> DataFrame:
+    """Tokens that two or more different sets hold: ``token``, ``name`` and size ``n`` of
+    each set, and its ``place`` in the token's list by size."""
     by_size = Window.partitionBy("token").orderBy("n", "name")
     lists = postings.repartition("token").dropDuplicates()
     near = [F.lag(F.struct("name", "n"), k).over(by_size).alias(f"near_{k}") for k in range(1, NEIGHBOURS + 1)]
@@ -256,7 +259,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFram
         seen = np.empty(0, dtype=np.int64)
         for batch in batches:
             for part in text_slices(batch):
-                grams, first, names = _distinct_sets(part.column("text"), n)
+                grams, first, names = distinct_sets(part.column("text"), n)
                 bit = names.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
                 asked = (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1
                 _, once = np.unique(names, return_index=True)
@@ -294,10 +297,23 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     unless it links to a document that has one.
     """
     docs = docs.select("doc_id", "text")
-    context = docs.sparkSession.sparkContext
-    named = stored(docs.mapInArrow(_name_sets(shingle), "doc_id long, name long, n long, sketch binary"), "sets")
-    lists = _inverted_lists(docs, shingle, percent, context.broadcast(_common_shingles(named)))
+    named = name_sets(docs, shingle)
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(named))
+    postings = docs.select("text").mapInArrow(_rarest(shingle, percent, common), POSTING)
+    return groups_in_lists(docs, named, postings, shingle, percent)
 
+
+def name_sets(docs: DataFrame, shingle: int) -> DataFrame:
+    """Each document's shingle set by ``name``, with its size ``n`` and a ``sketch``; and,
+    without a sketch, counts of the shingles that several sets share."""
+    return stored(docs.mapInArrow(_name_sets(shingle), "doc_id long, name long, n long, sketch binary"), "sets")
+
+
+def groups_in_lists(docs: DataFrame, named: DataFrame, postings: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Components of the documents whose sets share a token of ``postings`` (columns
+    ``token``, ``name`` and ``n``) and overlap by ``percent``, as ``join_similar`` returns
+    them. Every overlap is verified on the whole sets."""
+    lists = _inverted_lists(postings)
     sketches = named.filter("sketch IS NOT NULL AND n > 0").select("name", "n", "sketch").dropDuplicates(["name"])
     pairs = stored(_close_pairs(lists, sketches, percent), "pairs")
     links = stored(_linked(docs, pairs, shingle, percent), "links")
