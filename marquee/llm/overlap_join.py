@@ -10,8 +10,9 @@ lists; and pairs that reach the required overlap are kept.
 
 Equal sets count once from the start, however many documents have them. In a list of
 many sets, each is first compared with its neighbours in size and with the smallest one.
-What these links join into one component needs no more comparing; the rest of the list is
-compared in full, on small bitmaps that rule out nearly all pairs without moving a set.
+What these links join into one component needs no more comparing. Of the rest, the closest
+sets of different components come first, then all that is still apart, on small bitmaps
+that rule out nearly all pairs without moving a set.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ from marquee.session import checked_broadcast
 SHINGLE = 4
 PERCENT = 85
 NEIGHBOURS = 3
-COMMON_IN_PARTITION = 3
+COMMON_IN_PARTITION = 4
 COMMON_TOKENS = 1 << 20
-COUNTER_BITS = 23
+COUNTER_BITS = 24
 SKETCH_BITS = 11
 FILTER_BITS = 26
 POSTING = "token long, name long, n int"
@@ -77,14 +78,14 @@ def _sketches(grams: np.ndarray, first: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in np.packbits(cells, axis=1)]
 
 
-def _may_overlap(n: np.ndarray, sketch: np.ndarray, m: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets of sizes ``n`` and ``m`` can reach the overlap: every bit set in one
-    sketch only stands for a shingle that the other set lacks."""
+def _most_similar(n: np.ndarray, sketch: np.ndarray, m: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The highest per cent that sets of sizes ``n`` and ``m`` can share of all their
+    shingles: every bit set in one sketch only stands for one that the other set lacks."""
     most = np.minimum(
         n - np.bitwise_count(sketch & ~other).sum(axis=-1, dtype=np.int64),
         m - np.bitwise_count(other & ~sketch).sum(axis=-1, dtype=np.int64),
     )
-    return 100 * most >= percent * (n + m - most)
+    return 100 * most / (n + m - most)
 
 
 def _stacked(sketches: pa.Array) -> np.ndarray:
@@ -196,8 +197,8 @@ def _close_pairs(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFra
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             n, m = batch.column("n").to_numpy(), batch.column("m").to_numpy()
-            good = _may_overlap(n, _stacked(batch.column("sketch")), m, _stacked(batch.column("other")), percent)
-            yield batch.select(["high", "low"]).filter(pa.array(good))
+            most = _most_similar(n, _stacked(batch.column("sketch")), m, _stacked(batch.column("other")))
+            yield batch.select(["high", "low"]).filter(pa.array(most >= percent))
 
     near = F.explode(F.array_compact(F.array(*[f"near_{k}" for k in range(NEIGHBOURS + 1)]))).alias("near")
     fits = F.least("n", "near.n") * 100 >= F.greatest("n", "near.n") * percent
@@ -208,10 +209,11 @@ def _close_pairs(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFra
     return both.select("high", "low", "n", "sketch", "m", "other").mapInArrow(compare, "high long, low long")
 
 
-def _pairs_apart(percent: int):
+def _pairs_apart(percent: int, closest: bool):
     """Pairs within inverted lists that are in different components and whose sketches
-    allow the overlap. Rows come sorted by token and size; of a list, only the sketches of
-    sets that are not yet too small for the current one are held."""
+    allow the overlap; with ``closest``, only each component's most similar pair in a list.
+    Rows come sorted by token and size; of a list, only the sketches of sets that are not
+    yet too small for the current one are held."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token, held = None, None
@@ -219,7 +221,7 @@ def _pairs_apart(percent: int):
             tokens = batch.column("token").to_numpy()
             edges = [0, *(np.flatnonzero(np.diff(tokens)) + 1).tolist(), len(tokens)]
             columns = [batch.column(c).to_numpy() for c in ("name", "n", "group")] + [_stacked(batch.column("sketch"))]
-            highs, lows = [], []
+            found = [np.empty((0, 2), dtype=np.int64)]
             for start, end in zip(edges, edges[1:]):
                 rows = [c[start:end] for c in columns]
                 before = 0
@@ -228,19 +230,37 @@ def _pairs_apart(percent: int):
                     rows = [np.concatenate(both) for both in zip(held, rows)]
                 name, n, group, sketch = rows
                 smallest = np.searchsorted(100 * n, percent * n)
+                best: dict[int, tuple[float, int, int]] = {}
                 for i in range(before, len(n)):
                     lo = smallest[i]
                     other = lo + np.flatnonzero(group[lo:i] != group[i])
-                    other = other[_may_overlap(n[i], sketch[i], n[other], sketch[other], percent)]
-                    highs.append(np.maximum(name[other], name[i]))
-                    lows.append(np.minimum(name[other], name[i]))
+                    most = _most_similar(n[i], sketch[i], n[other], sketch[other])
+                    if not closest:
+                        other = other[most >= percent]
+                        found.append(np.stack([name[other], np.full(len(other), name[i])], axis=1))
+                    elif len(other) and most.max() >= percent:
+                        at = most.argmax()
+                        best[group[i]] = max(best.get(group[i], (0.0, 0, 0)), (most[at], name[i], name[other[at]]))
+                found.extend(np.array([[one, other]]) for _, one, other in best.values())
                 token, held = tokens[start], [c[smallest[-1] :] for c in rows]
-            pairs = np.unique(np.stack([np.concatenate(highs), np.concatenate(lows)], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["high", "low"])
+            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1]), pa.array(pairs[:, 0])], names=["high", "low"])
 
     return compare
 
 
+def _apart(lists: DataFrame, components: DataFrame, sketches: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Different ``high`` and ``low`` that ``_pairs_apart`` finds in lists of more sets than
+    were compared as neighbours."""
+    group = F.coalesce("component", "name").alias("group")
+    placed = lists.join(components, lists["name"] == components["node"], "left").select("token", "name", "n", "place", group)
+    apart = placed.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.max("place").alias("size"))
+    apart = apart.filter((F.col("lo") < F.col("hi")) & (F.col("size") > NEIGHBOURS + 1)).select("token")
+    placed = placed.join(apart, "token", "left_semi").join(sketches.select("name", "sketch"), "name")
+    placed = placed.select("token", "name", "n", "group", "sketch").repartition("token").sortWithinPartitions("token", "n", "name")
+    return placed.mapInArrow(_pairs_apart(percent, closest), "high long, low long").distinct()
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The candidate pairs that reach the required overlap, tested on their whole sets."""
     place = F.shiftrightunsigned("name", 64 - FILTER_BITS) + 1
@@ -319,18 +339,17 @@ def groups_in_lists(docs: DataFrame, named: DataFrame, postings: DataFrame, shin
     links = stored(_linked(docs, pairs, shingle, percent), "links")
     components = connected_components(links)
 
-    # Lists that are still in several components: compare what is apart and not yet compared.
-    group = F.coalesce("component", "name").alias("group")
-    placed = lists.join(components, lists["name"] == components["node"], "left").select("token", "name", "n", "place", group)
-    apart = placed.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.max("place").alias("size"))
-    apart = apart.filter((F.col("lo") < F.col("hi")) & (F.col("size") > NEIGHBOURS + 1)).select("token")
-    placed = placed.join(apart, "token", "left_semi").join(sketches.select("name", "sketch"), "name")
-    placed = placed.select("token", "name", "n", "group", "sketch").repartition("token").sortWithinPartitions("token", "n", "name")
-    more = placed.mapInArrow(_pairs_apart(percent), "high long, low long").distinct()
-    more = stored(more.join(pairs, ["high", "low"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        links = links.union(stored(_linked(docs, more, shingle, percent), "links"))
-        components = connected_components(links)
+    # Lists that are still in several components: first compare the closest sets of those,
+    # which joins most of them, then all that is still apart and not yet compared.
+    for closest in (True, False):
+        more = stored(_apart(lists, components, sketches, percent, closest).join(pairs, ["high", "low"], "left_anti"), "pairs")
+        if more.isEmpty():
+            continue
+        pairs = pairs.union(more)
+        found = stored(_linked(docs, more, shingle, percent), "links")
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(links)
 
     members = named.filter("sketch IS NOT NULL").join(components, named["name"] == components["node"], "left")
     members = members.select("doc_id", "n", "name", F.coalesce("component", "name").alias("component"))
