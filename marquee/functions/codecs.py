@@ -19,6 +19,16 @@ _CORRUPT = "_corrupt"
 # A value that is one JSON object starts with "{" and ends with "}", blanks aside;
 # Spark's reader would otherwise accept text after a complete object.
 ONE_OBJECT = r"(?s)^\s*\{.*\}\s*\z"
+# Where a second object may begin. It may also stand inside a string, so such values are
+# parsed once more, as the only element of an array.
+SECOND_OBJECT = r"\}\s*,?\s*\{"
+
+
+def _is_one_object(value: Column) -> Column:
+    """Whether a value that parses as JSON holds nothing but one object."""
+    elements = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = elements.isNotNull() & F.try_variant_get(elements, "$[1]", "variant").isNull()
+    return value.rlike(ONE_OBJECT) & F.when(value.rlike(SECOND_OBJECT), alone).otherwise(True)
 
 
 def bind_json(value: Column, fields: list[tuple[str, str]]) -> tuple[Column, Column]:
@@ -33,7 +43,7 @@ def bind_json(value: Column, fields: list[tuple[str, str]]) -> tuple[Column, Col
     ddl = ", ".join(f"`{name}` VARIANT" for name, _ in fields) + f", {_CORRUPT} STRING"
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(value, ddl, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", **strict})
-    ok = value.isNotNull() & value.rlike(ONE_OBJECT) & parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+    ok = value.isNotNull() & _is_one_object(value) & parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
     typed = []
     for name, dtype in fields:
         raw = parsed.getField(name)

@@ -4,11 +4,11 @@ when it arrived."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.scan import running_by_key
-from marquee.session import checked_broadcast
+from marquee.session import checked_broadcast, fits_broadcast
 
 ENRICHED_OUT = ["offset", "movieId", "title", "year", "genres", "userId", "rating", "timestamp"]
 
@@ -31,12 +31,33 @@ def unmatched_ratings(ratings: DataFrame, catalog: DataFrame, max_broadcast_byte
 
 
 def enrich_as_of(
-    ratings: DataFrame, versions: DataFrame, time_col: str = "ingest_ts", chunk_seconds: int = 300
+    ratings: DataFrame,
+    versions: DataFrame,
+    time_col: str = "ingest_ts",
+    chunk_seconds: int = 300,
+    max_broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """As-of join: each rating takes the latest catalog version of its movie that
     arrived at or before the rating (ties by higher offset). Ratings with no earlier
     version are dropped.
 
+    Versions whose measured size is under the bound are broadcast with the time span in
+    which each is current, so ratings are not shuffled. Larger ones go through a scan in
+    time order.
+    """
+    following = F.lead(time_col).over(Window.partitionBy("movieId").orderBy(time_col, "offset"))
+    spans = versions.select("movieId", "title", "year", "genres", F.col(time_col).alias("_from"), following.alias("_until"))
+    if not fits_broadcast(spans, max_broadcast_bytes):
+        return _scan_as_of(ratings, versions, time_col, chunk_seconds)
+    arrived = F.col(time_col)
+    current = (arrived >= F.col("_from")) & (F.col("_until").isNull() | (arrived < F.col("_until")))
+    joined = ratings.join(F.broadcast(spans.withColumnRenamed("movieId", "_movie")), (F.col("movieId") == F.col("_movie")) & current)
+    return joined.select(*ENRICHED_OUT)
+
+
+def _scan_as_of(ratings: DataFrame, versions: DataFrame, time_col: str, chunk_seconds: int) -> DataFrame:
+    """The as-of join for a catalog of any size.
+
     Ratings and versions are merged into one time-ordered log per movie and the latest
     version is carried forward; no rating is paired with more than its own version, and
     the scan is chunked by time so a hot movie is spread over many tasks.

@@ -56,14 +56,17 @@ def string_bytes(df: DataFrame) -> Column:
     return total
 
 
+def fits_broadcast(df: DataFrame, max_bytes: int = 64 << 20) -> bool:
+    """Whether the measured size of ``df`` (a dimension-sized side) is under ``max_bytes``."""
+    return (df.select(F.sum(string_bytes(df)).alias("b")).first()["b"] or 0) <= max_bytes
+
+
 def checked_broadcast(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """Hint a broadcast of ``df`` only when its measured size is under ``max_bytes``.
 
-    The size is measured with one aggregate over ``df`` (a dimension-sized side), so a
-    catalog that outgrows the bound falls back to a shuffled join chosen by Catalyst.
+    A catalog that outgrows the bound falls back to a shuffled join chosen by Catalyst.
     """
-    size = df.select(F.sum(string_bytes(df)).alias("b")).first()["b"] or 0
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.codecs import bind_json, long_to_key, rating_text, to_json_with_nulls
@@ -25,6 +25,8 @@ _DELIMITED_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
 }
+# Lines that are already delimited and quoted are written as they are.
+_WHOLE_LINE = {"sep": "\u0001", "quote": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def backfill(lines: DataFrame, topic_path: str, partitions: int = 0) -> None:
@@ -54,10 +56,16 @@ def read_backfill(spark: SparkSession, topic_path: str) -> DataFrame:
 
 def export_delimited(rows: DataFrame, path: str) -> None:
     """Write enriched ratings as ``##``-delimited text; the rating is printed
-    right-aligned in 8 characters with 2 decimals, and a field holding ``##`` or a
-    quote is quoted."""
-    out = rows.select(*[rating_text(F.col(c)).alias(c) if c == "rating" else F.col(c) for c in DELIMITED_FIELDS])
-    out.write.options(**_DELIMITED_OPTIONS).mode("errorifexists").csv(path)
+    right-aligned in 8 characters with 2 decimals. A field that holds ``##`` or a quote,
+    or ends in ``#``, is quoted, so that the delimiter after it stays clear."""
+
+    def field(name: str) -> Column:
+        text = F.coalesce(rating_text(F.col(name)) if name == "rating" else F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('##|"|#\\z'), quoted).otherwise(text)
+
+    lines = rows.select(F.concat_ws("##", *map(field, DELIMITED_FIELDS)).alias("line"))
+    lines.write.options(**_WHOLE_LINE).mode("errorifexists").csv(path)
 
 
 def import_delimited(spark: SparkSession, path: str) -> DataFrame:

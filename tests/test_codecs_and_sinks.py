@@ -65,6 +65,8 @@ ENRICHED_ROWS = [
     (2, 8, "Has ## inside", "", 3.0, 110, "Comedy|Drama"),
     (3, 9, '  Quotes "and" blanks  ', "2001", 0.5, 120, "-"),
     (4, 10, "Ünïcödé 映画 🎬", "1999", 5.0, 130, "Sci-Fi"),
+    (6, 12, "Apartment #", "1995", 2.0, 140, "#"),
+    (7, 13, "# first", "#1", 2.0, 150, 'a"#'),
 ]
 ENRICHED_DDL = "movieId BIGINT, userId BIGINT, title STRING, year STRING, rating FLOAT, timestamp BIGINT, genres STRING"
 

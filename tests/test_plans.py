@@ -53,3 +53,9 @@ def test_parsing_runs_after_the_spread(spark, sf001, name):
     assert "RoundRobinPartitioning" in text
     below = text.split("RoundRobinPartitioning", 1)[1]
     assert "RLIKE" not in below and "regexp" not in below and "from_json" not in below
+
+
+def test_as_of_join_does_not_shuffle_ratings(spark, sf001):
+    text = plan(batch.enrich_asof_replay(spark, sf001))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    assert "hashpartitioning(userId" not in text and text.count("hashpartitioning(movieId") <= 2

@@ -28,9 +28,10 @@ def test_a_replayed_batch_is_published_once(spark, scratch_dir):
 
 
 def test_json_must_be_strict(spark):
-    values = ['{"movieId":1}', "{'movieId':1}", '{"movieId":NaN}']
+    two = ['{"movieId":1}{"movieId":2}', '{"movieId":1} , {"movieId":2}', '{"movieId":1,"note":"}{"}']
+    values = ['{"movieId":1}', "{'movieId':1}", '{"movieId":NaN}', *two]
     df = spark.createDataFrame([(v,) for v in values], "value string")
-    assert [r[0] for r in df.select(bind_json(df["value"], [("movieId", "bigint")])[1]).collect()] == [True, False, False]
+    assert [r[0] for r in df.select(bind_json(df["value"], [("movieId", "bigint")])[1]).collect()] == [True, False, False, False, False, True]
 
 
 def test_continuous_start_keeps_every_rating(spark, sf0001, scratch_dir):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.enrich import enrich_as_of, enrich_ratings
@@ -79,9 +80,11 @@ def test_snapshot_join_and_summary(spark):
     assert summary == {10: (3, 7.0), 20: (2, 8.0)}
 
 
-def test_as_of_replay(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [-1, 64 << 20])
+def test_as_of_replay(spark, max_broadcast_bytes):
     movies, ratings = scenario(spark)
-    replay = {r["offset"]: r["title"] for r in enrich_as_of(ratings, movies, chunk_seconds=2).collect()}
+    found = enrich_as_of(ratings, movies, chunk_seconds=2, max_broadcast_bytes=max_broadcast_bytes)
+    replay = {r["offset"]: r["title"] for r in found.collect()}
     assert replay == {2: "Alpha", 4: "Alpha", 6: "Beta", 8: "Alpha Redux"}
     joined = enrich_as_of(ratings, movies)
     summary = {r["movieId"]: (r["ratingCount"], r["ratingTotal"]) for r in summarize_by_key(joined, "movieId").collect()}
