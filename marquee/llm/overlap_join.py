@@ -78,6 +78,25 @@ def _sketches(grams: np.ndarray, first: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in np.packbits(cells, axis=1)]
 
 
+def _wide_sketches(sizes: np.ndarray, grams: np.ndarray, first: np.ndarray) -> list[bytes | None]:
+    """Bitmaps with a bit or more for each shingle, by the trailing bits of their hashes, of
+    the sets that would fill most of a plain sketch."""
+    wide: list[bytes | None] = [None] * len(sizes)
+    for i in np.flatnonzero(sizes > 1 << (SKETCH_BITS - 1)).tolist():
+        cells = np.zeros(1 << int(sizes[i] - 1).bit_length(), dtype=bool)
+        cells[grams[first[i] : first[i + 1]] & np.uint64(len(cells) - 1)] = True
+        wide[i] = np.packbits(cells).tobytes()
+    return wide
+
+
+def _most_similar_wide(n: int, wide: bytes, m: int, other: bytes) -> float:
+    """``_most_similar`` for two wide sketches, the longer one folded to the length of the other."""
+    bits = [np.frombuffer(x, dtype=np.uint64) for x in (wide, other)]
+    width = min(map(len, bits))
+    one, two = (np.bitwise_or.reduce(x.reshape(-1, width), axis=0) for x in bits)
+    return float(_most_similar(np.int64(n), one, np.int64(m), two))
+
+
 def _most_similar(n: np.ndarray, sketch: np.ndarray, m: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The highest per cent that sets of sizes ``n`` and ``m`` can share of all their
     shingles: every bit set in one sketch only stands for one that the other set lacks."""
@@ -93,7 +112,7 @@ def _stacked(sketches: pa.Array) -> np.ndarray:
 
 
 def _name_sets(n: int):
-    """A row per document with its set's name, size and sketch, and a row per shingle that
+    """A row per document with its set's name, size and sketches, and a row per shingle that
     several sets of a partition share."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +130,16 @@ def _name_sets(n: int):
                     upto = np.minimum(upto, raised)
                 common = upto >= COMMON_IN_PARTITION
                 tokens, counts = tokens[common].view(np.int64), counts[common]
+                sizes, none = np.diff(first), pa.nulls(len(tokens), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.concat_arrays([part.column("doc_id").cast(pa.int64()), pa.nulls(len(tokens), pa.int64())]),
                         pa.array(np.concatenate([names, tokens])),
-                        pa.array(np.concatenate([np.diff(first), counts])),
-                        pa.concat_arrays([pa.array(_sketches(grams, first), pa.binary()), pa.nulls(len(tokens), pa.binary())]),
+                        pa.array(np.concatenate([sizes, counts])),
+                        pa.concat_arrays([pa.array(_sketches(grams, first), pa.binary()), none]),
+                        pa.concat_arrays([pa.array(_wide_sketches(sizes, grams, first), pa.binary()), none]),
                     ],
-                    names=["doc_id", "name", "n", "sketch"],
+                    names=["doc_id", "name", "n", "sketch", "wide"],
                 )
 
     return name
@@ -190,23 +211,28 @@ def _inverted_lists(postings: DataFrame) -> DataFrame:
     return stored(lists.filter("place > 1 OR NOT last").drop("last"), "lists")
 
 
-def _close_pairs(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Neighbours in the inverted lists, as ``high`` and ``low`` names, whose sizes and
-    sketches allow the overlap."""
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ``high`` and ``low`` names whose sketches allow the overlap."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             n, m = batch.column("n").to_numpy(), batch.column("m").to_numpy()
-            most = _most_similar(n, _stacked(batch.column("sketch")), m, _stacked(batch.column("other")))
-            yield batch.select(["high", "low"]).filter(pa.array(most >= percent))
+            fits = _most_similar(n, _stacked(batch.column("sketch")), m, _stacked(batch.column("other"))) >= percent
+            wide, other = batch.column("wide"), batch.column("other_wide")
+            for i in np.flatnonzero(fits & wide.is_valid().to_numpy(False) & other.is_valid().to_numpy(False)).tolist():
+                fits[i] = _most_similar_wide(n[i], wide[i].as_py(), m[i], other[i].as_py()) >= percent
+            yield batch.select(["high", "low"]).filter(pa.array(fits))
+
+    both = pairs.join(sketches.withColumnRenamed("name", "high"), "high").join(sketches.toDF("low", "m", "other", "other_wide"), "low")
+    return both.select("high", "low", "n", "sketch", "wide", "m", "other", "other_wide").mapInArrow(compare, "high long, low long")
+
 
+def _close_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Neighbours in the inverted lists, as ``high`` and ``low`` names, whose sizes allow the overlap."""
     near = F.explode(F.array_compact(F.array(*[f"near_{k}" for k in range(NEIGHBOURS + 1)]))).alias("near")
     fits = F.least("n", "near.n") * 100 >= F.greatest("n", "near.n") * percent
     pairs = lists.select("name", "n", near).filter(fits & (F.col("name") != F.col("near.name")))
-    pairs = pairs.select(F.greatest("name", "near.name").alias("high"), F.least("name", "near.name").alias("low")).distinct()
-    both = pairs.join(sketches.withColumnRenamed("name", "high"), "high")
-    both = both.join(sketches.select(F.col("name").alias("low"), F.col("n").alias("m"), F.col("sketch").alias("other")), "low")
-    return both.select("high", "low", "n", "sketch", "m", "other").mapInArrow(compare, "high long, low long")
+    return pairs.select(F.greatest("name", "near.name").alias("high"), F.least("name", "near.name").alias("low")).distinct()
 
 
 def _pairs_apart(percent: int, closest: bool):
@@ -324,9 +350,9 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
 
 
 def name_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Each document's shingle set by ``name``, with its size ``n`` and a ``sketch``; and,
-    without a sketch, counts of the shingles that several sets share."""
-    return stored(docs.mapInArrow(_name_sets(shingle), "doc_id long, name long, n long, sketch binary"), "sets")
+    """Each document's shingle set by ``name``, with its size ``n``, a ``sketch`` and, for a
+    large set, a ``wide`` one; and, without a sketch, counts of the shingles that several sets share."""
+    return stored(docs.mapInArrow(_name_sets(shingle), "doc_id long, name long, n long, sketch binary, wide binary"), "sets")
 
 
 def groups_in_lists(docs: DataFrame, named: DataFrame, postings: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -334,22 +360,22 @@ def groups_in_lists(docs: DataFrame, named: DataFrame, postings: DataFrame, shin
     ``token``, ``name`` and ``n``) and overlap by ``percent``, as ``join_similar`` returns
     them. Every overlap is verified on the whole sets."""
     lists = _inverted_lists(postings)
-    sketches = named.filter("sketch IS NOT NULL AND n > 0").select("name", "n", "sketch").dropDuplicates(["name"])
-    pairs = stored(_close_pairs(lists, sketches, percent), "pairs")
-    links = stored(_linked(docs, pairs, shingle, percent), "links")
-    components = connected_components(links)
+    sketches = named.filter("sketch IS NOT NULL AND n > 0").select("name", "n", "sketch", "wide").dropDuplicates(["name"])
+    pairs = stored(_possible(_close_pairs(lists, percent), sketches, percent), "pairs")
+    components = connected_components(stored(_linked(docs, pairs, shingle, percent), "links"))
 
     # Lists that are still in several components: first compare the closest sets of those,
     # which joins most of them, then all that is still apart and not yet compared.
     for closest in (True, False):
-        more = stored(_apart(lists, components, sketches, percent, closest).join(pairs, ["high", "low"], "left_anti"), "pairs")
+        more = _apart(lists, components, sketches, percent, closest).join(pairs, ["high", "low"], "left_anti")
+        more = stored(_possible(more, sketches, percent), "pairs")
         if more.isEmpty():
             continue
         pairs = pairs.union(more)
         found = stored(_linked(docs, more, shingle, percent), "links")
         if not found.isEmpty():
-            links = links.union(found)
-            components = connected_components(links)
+            # Components so far stand for their links, so only the new ones need contracting.
+            components = connected_components(components.toDF("high", "low").union(found))
 
     members = named.filter("sketch IS NOT NULL").join(components, named["name"] == components["node"], "left")
     members = members.select("doc_id", "n", "name", F.coalesce("component", "name").alias("component"))
