@@ -1,8 +1,8 @@
-"""Catalog tables: a database with an external table over the raw catalog files, the
-raw three-column view of them and a curated Parquet movie table.
+"""Catalog tables: a database with external tables over the raw catalog files, their
+three columns as read, and the curated movies.
 
-Loading overwrites the curated table with one INSERT OVERWRITE, so a rerun over the
-same files gives the same table.
+Loading overwrites the two Parquet tables, so a rerun over the same files gives the same
+tables.
 """
 
 from __future__ import annotations
@@ -20,25 +20,27 @@ log = logging.getLogger(__name__)
 def register_catalog(
     spark: SparkSession, database: str, raw_dir: str, curated_dir: str, location: str | None = None
 ) -> None:
-    """Create the database (at ``location`` when given), the external table over the
-    raw catalog files and the curated Parquet table, and the raw three-column view
-    ``<database>_movie_raw``."""
+    """Create the database (at ``location`` when given) and its external tables:
+    ``movie_lines`` over the raw catalog files, ``movie_raw`` for their three columns, in
+    a folder beside the curated one, and ``movie`` in the curated folder."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    # Both tables are external: re-registering them points the names at this load's
+    # All tables are external: re-registering them points the names at this load's
     # folders and leaves every data file in place.
-    spark.sql(f"DROP TABLE IF EXISTS {database}.movie_lines")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.movie")
+    for table in ("movie_lines", "movie_raw", "movie"):
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
     spark.sql(
         f"CREATE TABLE {database}.movie_lines (value STRING) USING text "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION '{raw_dir}'"
     )
+    spark.sql(
+        f"CREATE TABLE {database}.movie_raw (movieId BIGINT, title STRING, genre STRING) "
+        f"USING parquet LOCATION '{curated_dir.rstrip('/')}_raw'"
+    )
     spark.sql(
         f"CREATE TABLE {database}.movie (movieId BIGINT, title STRING, genre ARRAY<STRING>) "
         f"USING parquet LOCATION '{curated_dir}'"
     )
-    raw = scan_movie_csv(spark.table(f"{database}.movie_lines")).select("movieId", "title", "genre")
-    raw.createOrReplaceTempView(f"{database}_movie_raw")
 
 
 def load_catalog(
@@ -50,9 +52,11 @@ def load_catalog(
     Genres become an array split on every ``|``.
     """
     register_catalog(spark, database, raw_dir, curated_dir, location)
+    raw = scan_movie_csv(spark.table(f"{database}.movie_lines")).select("movieId", "title", "genre")
+    raw.write.insertInto(f"{database}.movie_raw", overwrite=True)
     spark.sql(
         f"INSERT OVERWRITE TABLE {database}.movie "
-        f"SELECT movieId, title, split(genre, '[|]') FROM {database}_movie_raw WHERE title <> 'title'"
+        f"SELECT movieId, title, split(genre, '[|]') FROM {database}.movie_raw WHERE title <> 'title'"
     )
     table = spark.table(f"{database}.movie")
     count = table.select(F.count(F.lit(1))).first()[0]

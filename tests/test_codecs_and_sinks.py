@@ -121,6 +121,8 @@ def test_catalog_load_twice_gives_same_table(spark, scratch_dir):
     assert got == {5: ("A, B (1999)", ["Drama", "Comedy"]), 6: ("Sub", ["(no genres listed)"]), 7: ("Empty", [""])}
     scanned = scan_movie_csv(spark.createDataFrame([(0, v) for v in lines], "offset BIGINT, value STRING"))
     assert scanned.filter("title <> 'title'").count() == n1
+    elsewhere = spark.newSession().table("cat_test.movie_raw")
+    assert_same_rows(elsewhere.collect(), scanned.select("movieId", "title", "genre").collect())
 
 
 def test_topic_batches_are_idempotent(spark, scratch_dir):
