@@ -135,11 +135,16 @@ def holdout_rmse(training: DataFrame, test: DataFrame, **als_params) -> DataFram
     )
 
 
-def top_scored(scores: DataFrame, k: int, movies: DataFrame) -> DataFrame:
+def top_scored(scores: DataFrame, k: int, movies: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The ``k`` best-scored movies per user (ties by movie id), with titles.
 
+    ``wanted``, a table of ``userId``, ``movieId`` or both, limits the scores that are
+    ranked to those users and movies.
+
     ``row_number() <= k`` lets Spark keep only the best ``k`` rows per user in every
     task before the shuffle, so an active user's rows never gather in one place."""
+    if wanted is not None:
+        scores = scores.join(wanted, wanted.columns, "left_semi")
     w = Window.partitionBy("userId").orderBy(F.col("score").desc(), F.col("movieId").asc())
     best = scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     titled = best.join(checked_broadcast(movies.select("movieId", "title")), "movieId", "left")

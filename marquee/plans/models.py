@@ -91,8 +91,9 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str, cutoff_batch: int = HOL
     return recommend.holdout_rmse(training, test)
 
 
-def recommendations_lookup(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The best-scored movies per user from a score table, with titles. The score table
-    here is each training pair's averaged rating."""
+def recommendations_lookup(spark: SparkSession, data_dir: str, k: int = 5, wanted: DataFrame | None = None) -> DataFrame:
+    """The best-scored movies per user from a score table, with titles; of ``wanted`` users
+    or movies only, when given. The score table here is each training pair's averaged
+    rating."""
     scores = training_pairs(spark, data_dir).withColumnRenamed("rating", "score")
-    return recommend.top_scored(scores, k, batch.clean_catalog(spark, data_dir))
+    return recommend.top_scored(scores, k, batch.clean_catalog(spark, data_dir), wanted)

@@ -98,3 +98,16 @@ def test_movie_audiences_are_ranked(spark, sf001):
         assert len({u for _, u, _ in recs}) == len(recs)
         scores = [s for _, _, s in recs]
         assert all(math.isfinite(s) for s in scores) and scores == sorted(scores, reverse=True)
+
+
+def test_lookup_of_given_users_or_movies(spark):
+    scores = spark.createDataFrame([(1, 10, 4.0), (1, 11, 5.0), (2, 10, 3.0), (3, 12, 1.0)], "userId INT, movieId INT, score DOUBLE")
+    movies = spark.createDataFrame([(10, "Ten"), (11, "Eleven")], "movieId BIGINT, title STRING")
+    users = spark.createDataFrame([(1,), (3,), (3,), (9,), (None,)], "userId BIGINT")
+
+    def ranked(wanted):
+        found = recommend.top_scored(scores, 2, movies, wanted).collect()
+        return sorted((r["userId"], r["rank"], r["movieId"]) for r in found)
+
+    assert ranked(users) == [(1, 1, 11), (1, 2, 10), (3, 1, 12)]
+    assert ranked(movies.select("movieId").filter("movieId = 10")) == [(1, 1, 10), (2, 1, 10)]
