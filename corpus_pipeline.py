@@ -24,8 +24,8 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of nearly equal texts."""
-    return one_of_each(docs)
+    """One document of each group of texts that share four fifths of their five-word runs."""
+    return one_of_each(docs, shingle=5, percent=80)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
