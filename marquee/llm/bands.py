@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marquee.llm.fingerprints import PERMUTATIONS, SHINGLE, signatures
-from marquee.llm.overlap_join import POSTING, distinct_sets, groups_in_lists, name_sets
+from marquee.llm.overlap_join import POSTING, distinct_sets, groups_in_lists, lowest_ids, name_sets
 from marquee.llm.text import mix, text_slices
 
 PERCENT = 80
@@ -55,6 +55,11 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
     count as lower case. Null texts and texts without words resemble nothing. ``docs``
     needs ``doc_id`` and ``text``; other columns are ignored.
     """
+    return lowest_ids(_members(docs, shingle, percent))
+
+
+def _members(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Every document with its component, as ``groups_in_lists`` returns them."""
     docs = docs.select("doc_id", "text")
     postings = docs.select("text").mapInArrow(_bands(shingle), POSTING)
     return groups_in_lists(docs, name_sets(docs, shingle), postings, shingle, percent)

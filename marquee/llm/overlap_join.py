@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -133,13 +133,13 @@ def _name_sets(n: int):
                 sizes, none = np.diff(first), pa.nulls(len(tokens), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.concat_arrays([part.column("doc_id").cast(pa.int64()), pa.nulls(len(tokens), pa.int64())]),
+                        *(pa.concat_arrays([part.column(c).cast(pa.int64()), pa.nulls(len(tokens), pa.int64())]) for c in ("doc_id", "text_key")),
                         pa.array(np.concatenate([names, tokens])),
                         pa.array(np.concatenate([sizes, counts])),
                         pa.concat_arrays([pa.array(_sketches(grams, first), pa.binary()), none]),
                         pa.concat_arrays([pa.array(_wide_sketches(sizes, grams, first), pa.binary()), none]),
                     ],
-                    names=["doc_id", "name", "n", "sketch", "wide"],
+                    names=["doc_id", "text_key", "name", "n", "sketch", "wide"],
                 )
 
     return name
@@ -342,6 +342,11 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     ignored. Repeated rows each get a row; a row without an id keeps a null component
     unless it links to a document that has one.
     """
+    return lowest_ids(_members(docs, shingle, percent))
+
+
+def _members(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Every document with its component, as ``groups_in_lists`` returns them."""
     docs = docs.select("doc_id", "text")
     named = name_sets(docs, shingle)
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(named))
@@ -350,15 +355,17 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
 
 
 def name_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Each document's shingle set by ``name``, with its size ``n``, a ``sketch`` and, for a
-    large set, a ``wide`` one; and, without a sketch, counts of the shingles that several sets share."""
-    return stored(docs.mapInArrow(_name_sets(shingle), "doc_id long, name long, n long, sketch binary, wide binary"), "sets")
+    """Each document's hash of its text ``text_key`` and its shingle set by ``name``, with its
+    size ``n``, a ``sketch`` and, for a large set, a ``wide`` one; and, without a sketch, counts
+    of the shingles that several sets share."""
+    schema = "doc_id long, text_key long, name long, n long, sketch binary, wide binary"
+    return stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(_name_sets(shingle), schema), "sets")
 
 
 def groups_in_lists(docs: DataFrame, named: DataFrame, postings: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Components of the documents whose sets share a token of ``postings`` (columns
-    ``token``, ``name`` and ``n``) and overlap by ``percent``, as ``join_similar`` returns
-    them. Every overlap is verified on the whole sets."""
+    """A row per document, ``doc_id``, ``text_key`` and size ``n``, with the ``component`` of the
+    sets that share a token of ``postings`` (columns ``token``, ``name`` and ``n``) and overlap
+    by ``percent``. Every overlap is verified on the whole sets."""
     lists = _inverted_lists(postings)
     sketches = named.filter("sketch IS NOT NULL AND n > 0").select("name", "n", "sketch", "wide").dropDuplicates(["name"])
     pairs = stored(_possible(_close_pairs(lists, percent), sketches, percent), "pairs")
@@ -378,24 +385,44 @@ def groups_in_lists(docs: DataFrame, named: DataFrame, postings: DataFrame, shin
             components = connected_components(components.toDF("high", "low").union(found))
 
     members = named.filter("sketch IS NOT NULL").join(components, named["name"] == components["node"], "left")
-    members = members.select("doc_id", "n", "name", F.coalesce("component", "name").alias("component"))
+    return members.select("doc_id", "text_key", "n", F.coalesce("component", "name").alias("component"))
+
+
+def lowest_ids(members: DataFrame) -> DataFrame:
+    """``members`` with the smallest id of each component, as ``join_similar`` returns them."""
     lowest = members.filter("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return members.join(lowest, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def same_document(docs: DataFrame, marks: DataFrame) -> Column:
+    """Whether a row of ``docs`` has the id, null ones included, and the text of one of ``marks``."""
+    known = docs["doc_id"].isNull() == marks["marked_id"].isNull()
+    same_id = F.coalesce(docs["doc_id"], F.lit(0)) == F.coalesce(marks["marked_id"], F.lit(0))
+    return (F.xxhash64(docs["text"]) == marks["marked_text"]) & same_id & known
+
+
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their component, columns unchanged.
+    """One row of ``docs`` for each component, columns unchanged: that of the smallest id.
 
-    Rows that share an id stay or go together; a row without an id goes when a document
-    with one resembles it.
+    Every row is judged by its own text, whatever other rows share its id. Rows without an
+    id come after all others. Of rows equal in id and text one stays, and which one is not
+    fixed if their other columns differ. Texts without words resemble nothing and all stay.
     """
-    groups = join_similar(docs, shingle, percent)
-    extra = groups.filter("doc_id IS NULL OR doc_id <> component_id").filter("component_id IS NOT NULL")
-    extra = stored(extra.select(F.coalesce("doc_id", F.lit(0)).alias("extra"), F.col("doc_id").isNull().alias("no_id")).distinct(), "extra")
-    same = (F.coalesce(docs["doc_id"], F.lit(0)) == extra["extra"]) & (docs["doc_id"].isNull() == extra["no_id"])
-    return docs.join(checked_broadcast(extra), same, "left_anti")
+    members = stored(_members(docs, shingle, percent).filter("n > 0"), "members")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = members.groupBy("component").agg(F.min(row).alias("first"), F.count("*").alias("size")).filter("size > 1")
+    grouped = members.join(first, "component").withColumn("stays", row.eqNullSafe(F.col("first")))
+    marks = grouped.groupBy(F.col("doc_id").alias("marked_id"), F.col("text_key").alias("marked_text"), "stays").count()
+    marks = stored(marks.filter("NOT stays OR count > 1"), "marks")
+    if marks.filter("stays").isEmpty():
+        return docs.join(checked_broadcast(marks), same_document(docs, marks), "left_anti")
+    again = marks.filter("stays")
+    repeated = docs.join(checked_broadcast(again), same_document(docs, again), "left_semi")
+    key = [F.col("doc_id").alias("marked_id"), F.xxhash64("text").alias("marked_text")]
+    repeated = repeated.select("*", *key).dropDuplicates(["marked_id", "marked_text"]).select(docs.columns)
+    return docs.join(checked_broadcast(marks), same_document(docs, marks), "left_anti").union(repeated)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
