@@ -30,15 +30,15 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A long run of key characters that holds a digit within its first twenty characters,
-# so that ordinary long words are passed over quickly.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,19}[0-9])[A-Za-z0-9+/_=-]{20,512}(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 IDENTIFIER = re.compile(
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"  # UUID
     r"|[0-9+/_=-]+"  # numbers, dates, rules
-    r"|(?:[A-Za-z]+[0-9]{0,4}[+/_=-]+)+[A-Za-z]*[0-9]*"  # names of words joined by marks
 )
+# Names of words joined by marks, which cost no more than the words with spaces between them.
+NAME = re.compile(r"(?:[A-Za-z]+[0-9]{0,4}[+/_=-]+)+[A-Za-z]*[0-9]*")
+MARKS = re.compile(r"[+/_=-]+")
 DIGEST_SIZES = {32, 40, 56, 64, 96, 128}
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -63,6 +63,8 @@ def random_spans(text: str, taken: list[Span], n_tokens: Callable[[str], int]) -
         if IDENTIFIER.fullmatch(piece) or (len(piece) in DIGEST_SIZES and DIGEST.fullmatch(piece)):
             continue
         cover = cover or Cover((a, b) for a, _, b in taken)
+        if NAME.fullmatch(piece):
+            piece = MARKS.sub(" ", piece)
         if not cover.overlaps(*m.span()) and len(piece) < CHARS_PER_TOKEN * n_tokens(piece):
             found.append((m.start(), 3, m.end()))
     return found
