@@ -7,29 +7,30 @@ patterns propose such spans, overlapping ones included; boosted trees score each
 its format and the characters around it; and a threshold per kind, set on held-out
 candidates so that nearly all accepted ones are right, selects what is added.
 
-The trees learn from the table itself: strict spans of a bounded sample of documents
-are rewritten into loose forms (to be found) and into look-alikes such as versions,
-decimals and numbers with a wrong check digit (to be left alone).
+The trees learn from the table itself: a bounded sample of the strict spans of each kind,
+drawn from all documents, is rewritten into loose forms (to be found) and into look-alikes
+such as versions, decimals and numbers with a wrong check digit (to be left alone). Loose
+spans that the table already holds are no examples, since nobody has said what they are.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.llm.boosting import BoostedTrees, fit_trees
 from marquee.llm.spans import Cover
 from marquee.llm.text import read_documents, with_ids
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 3000
+SAMPLE_SPANS = 1000
+MERGERS = 8
 PRECISION = 0.99
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,16 +40,21 @@ QUAD = re.compile(r"[0-9]++(?:\.([0-9]++)\.([0-9]++)\.([0-9]++))?")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-LOOSE_HINT = re.compile(r"[(\[{<] ?(?:at|dot) ?[)\]}>]| dot ", re.I)
 LOOSE_EMAIL = re.compile(
-    r"(?<![\w.%+-])[\w.%+-]{1,64}(?: ?[(\[{<] ?at ?[)\]}>] ?| at |@)[\w-]{1,63}"
+    r"(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?[(\[{<] ?at ?[)\]}>] ?| at |@)[\w-]{1,63}"
     r"(?:(?: ?[(\[{<] ?dot ?[)\]}>] ?| dot |\.)[\w-]{1,63}){1,8}",
     re.I | re.A,
 )
 LOOSE_QUAD = re.compile(r"(?<![0-9])[0-9]{1,4}(?:(?: ?[.:,-] ?)[0-9]{1,4}){3,9}(?![0-9])")
 LOOSE_NUMBER = re.compile(r"(?<![0-9])\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,30}(?![0-9])")
 
+# Words that stand before "at" and the name of a site or an hour, but are nobody's address.
+PLAIN_WORDS = ("look", "is", "us", "me", "more", "site", "page", "find", "found", "here", "online", "visit", "it", "out", "see", "shop", "blog", "published", "meeting", "available")
+PLAIN_AT = re.compile(rf"(?:{'|'.join(PLAIN_WORDS)}|[a-z]{{4,}}(?:ed|ing|able|tion|ly)) at ", re.I)
+
 Span = tuple[int, int, int]  # kind, start, end
+Example = tuple[int, str, str, str]  # kind, text before, strict span, text after
+EXAMPLE = pa.schema([("kind", pa.int32()), ("before", pa.string()), ("piece", pa.string()), ("after", pa.string())])
 
 
 def _luhn(digits: str) -> bool:
@@ -92,9 +98,7 @@ def strict_spans(text: str) -> list[Span]:
 
 def loose_spans(text: str) -> list[Span]:
     """Candidates of every kind; they may overlap each other and the strict spans."""
-    spans = []
-    if LOOSE_HINT.search(text):
-        spans += [(0, m.start(), m.end()) for m in LOOSE_EMAIL.finditer(text)]
+    spans = [(0, m.start(), m.end()) for m in LOOSE_EMAIL.finditer(text)]
     if DIGIT.search(text):
         spans += [(1, m.start(), m.end()) for m in LOOSE_QUAD.finditer(text)]
         for m in LOOSE_NUMBER.finditer(text):
@@ -135,6 +139,8 @@ def features(text: str, span: Span) -> list[float]:
         before[-1:] in ("=", "#", "$", "/", ".", "_", "v"),
         bool(re.search(r"[a-z] $", before)),
         after[:1] in ("%", ".", ":", "/", "-", "_") and after[1:2].isalnum(),
+        PLAIN_AT.match(piece) is not None,
+        piece[-2:].isalpha(),
     ]
 
 
@@ -144,10 +150,18 @@ def _rewrites(kind: int, piece: str, pick: np.random.Generator) -> list[tuple[st
     if kind == 0:
         name, _, host = piece.partition("@")
         spoken = host.replace(".", " dot ")
+        word, letters = str(pick.choice(PLAIN_WORDS)), re.sub("[^A-Za-z]", "", name) or "ann"
         return [
             (f"{name} (at) {host}", True),
             (f"{name}[at]{host.replace('.', '[dot]')}", True),
             (f"{name} at {spoken}", True),
+            (f"{name} (at) {host.replace('.', ' (dot) ')}", True),
+            (f"{name} at {host}", True),
+            (f"{letters} at {host}", True),
+            (f"{letters} at {spoken}", True),
+            (f"{word} at {host}", False),
+            (f"{word} at {spoken}", False),
+            (f"{name} at {pick.integers(1, 13)}.{pick.integers(10, 60)}", False),
             (f"look at {spoken.split()[0]} dot", False),
             (f"{host.split('.')[0]} dot {name}", False),
         ]
@@ -205,26 +219,59 @@ class SpanModel:
         return [span for _, span in ranked if cover.add(*span[1:])]
 
 
+def examples(text: str) -> Iterator[Example]:
+    """The strict spans of a text with the characters around them."""
+    for kind, start, end in strict_spans(text):
+        yield kind, text[max(0, start - 20) : start], text[start:end], text[end : end + 20]
+
+
+def drawn(found: Iterable[Example], limit: int) -> list[Example]:
+    """At most ``limit`` different examples of each kind, those with the lowest hashes."""
+    kinds: list[dict[bytes, Example]] = [{} for _ in KINDS]
+    for example in found:
+        own = kinds[example[0]]
+        own[hashlib.blake2b("\0".join(example[1:]).encode(), digest_size=8).digest()] = example
+        if len(own) > 4 * limit:
+            kinds[example[0]] = dict(sorted(own.items())[:limit])
+    return [example for own in kinds for _, example in sorted(own.items())[:limit]]
+
+
+def sample_examples(docs: DataFrame, limit: int) -> list[Example]:
+    """``drawn`` over the texts of a whole table."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (t for batch in batches for t in batch.column("text").to_pylist() if t)
+        yield _as_batch(drawn((e for t in texts for e in examples(t)), limit))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_batch(drawn((tuple(r.values()) for batch in batches for r in batch.to_pylist()), limit))
+
+    schema = "kind int, before string, piece string, after string"
+    merged = docs.select("text").mapInArrow(draw, schema).repartition(MERGERS).mapInArrow(merge, schema)
+    return drawn(map(tuple, merged.collect()), limit)
+
+
+def _as_batch(found: list[Example]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(EXAMPLE.names, e)) for e in found], schema=EXAMPLE)
+
+
 def fit_span_model(texts: list[str]) -> SpanModel | None:
     """Fit trees on rewritten strict spans of ``texts``; None when they hold none."""
+    return fit_on_examples([e for text in texts for e in examples(text)])
+
+
+def fit_on_examples(sample: list[Example]) -> SpanModel | None:
+    """Fit trees on loose forms and look-alikes of strict spans; None without any."""
     pick = np.random.default_rng(7)
     rows, labels = [], []
-    for text in texts:
-        strict = strict_spans(text)
-        cover = Cover(s[1:] for s in strict)
-        for span in loose_spans(text)[:50]:
-            if not cover.overlaps(*span[1:]):
-                rows.append(features(text, span))
-                labels.append(False)
-        for kind, start, end in strict[:50]:
-            before, after = text[max(0, start - 20) : start], text[end : end + 20]
-            for piece, private in _rewrites(kind, text[start:end], pick):
-                changed = before + piece + after
-                place = Cover([(len(before), len(before) + len(piece))])
-                for span in loose_spans(changed):
-                    if place.overlaps(*span[1:]) and (not private or span[0] == kind):
-                        rows.append(features(changed, span))
-                        labels.append(private)
+    for kind, before, strict, after in sample:
+        for piece, private in _rewrites(kind, strict, pick):
+            changed = before + piece + after
+            place = Cover([(len(before), len(before) + len(piece))])
+            for span in loose_spans(changed):
+                if place.overlaps(*span[1:]) and (not private or span[0] == kind):
+                    rows.append(features(changed, span))
+                    labels.append(private)
     x, y = np.array(rows, dtype=float), np.array(labels, dtype=float)
     if not y.any():
         return None
@@ -248,18 +295,17 @@ def _joined(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans)
 
 
-def find_personal_data(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def find_personal_data(docs: DataFrame, sample_spans: int = SAMPLE_SPANS) -> DataFrame:
     """One row per document: strict spans counted and hashed, and all spans listed.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Spans are
     ``kind:start:end`` in characters, end exclusive, by kind and then start. The trees
-    are fitted on at most ``sample_documents`` documents that contain strict formats;
-    every document is then searched whole. Null and empty texts have no spans. Repeated
+    are fitted on at most ``sample_spans`` strict spans of each kind, drawn from the whole
+    table; every document is then searched whole. Null and empty texts have no spans. Repeated
     rows each get a row; a null id stays null.
     """
     docs = docs.select("doc_id", "text")
-    sample = docs.filter(F.col("text").rlike("[0-9]") & (F.length("text") < 20_000)).limit(sample_documents)
-    model = fit_span_model([row["text"] for row in sample.collect()])
+    model = fit_on_examples(sample_examples(docs, sample_spans))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
