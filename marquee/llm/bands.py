@@ -12,11 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.llm.fingerprints import PERMUTATIONS, SHINGLE, signatures
+from marquee.llm.fingerprints import PERMUTATIONS, SHINGLE, keyed_fingerprints, signatures
 from marquee.llm.overlap_join import POSTING, distinct_sets, groups_in_lists, lowest_ids, name_sets
-from marquee.llm.text import mix, text_slices
+from marquee.llm.store import stored
+from marquee.llm.text import mix, read_documents, text_slices
+from marquee.session import checked_broadcast
 
 PERCENT = 80
 BAND = 4
@@ -63,3 +66,19 @@ def _members(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     docs = docs.select("doc_id", "text")
     postings = docs.select("text").mapInArrow(_bands(shingle), POSTING)
     return groups_in_lists(docs, name_sets(docs, shingle), postings, shingle, percent)
+
+
+def fingerprints_with_copies(docs: DataFrame) -> DataFrame:
+    """``fingerprint_documents`` with the ``component_id`` that ``near_copies`` finds."""
+    found = keyed_fingerprints(docs)
+    copies = lowest_ids(_members(docs, SHINGLE, PERCENT), "text_key").filter("NOT doc_id <=> component_id")
+    copies = stored(copies.select(F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key"), "component_id").distinct(), "copies")
+    same = found["doc_id"].eqNullSafe(copies["copy_id"]) & (found["text_key"] == copies["copy_key"])
+    joined = found.join(checked_broadcast(copies), same, "left")
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    return joined.select(*(c for c in found.columns if c != "text_key"), component)
+
+
+def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and its near copies."""
+    return fingerprints_with_copies(read_documents(spark, data_dir))

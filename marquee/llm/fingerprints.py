@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.text import find_words, ngram_hashes, ngram_inside, read_documents, word_hashes
+from marquee.llm.text import find_words, ngram_hashes, ngram_inside, word_hashes
 from marquee.session import checked_broadcast
 
 SHINGLE = 5
@@ -71,6 +71,7 @@ def _hex(rows: np.ndarray) -> list[str]:
 @dataclass
 class Row:
     doc_id: int | None
+    text_key: int
     text: str
     block: int
     borrowed: bool
@@ -91,6 +92,7 @@ def _compare(rows: list[Row], last: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(
         {
             "doc_id": pa.array([rows[i].doc_id for i in wanted], pa.int64()),
+            "text_key": pa.array([rows[i].text_key for i in wanted], pa.int64()),
             "n_chars": pa.array([len(t) for t in own], pa.int64()),
             "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
             "fingerprint": pa.array(_hex(mine[place]), pa.string()),
@@ -106,9 +108,9 @@ def _compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     run: list[Row] = []
     size = 0
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("doc_id", "text", "block", "borrowed")]
-        for doc_id, text, block, borrowed in zip(*columns):
-            run.append(Row(doc_id, text or "", block, borrowed))
+        columns = [batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text", "block", "borrowed")]
+        for doc_id, text_key, text, block, borrowed in zip(*columns):
+            run.append(Row(doc_id, text_key, text or "", block, borrowed))
             size += len(run[-1].text)
             if size > SLICE and len(run) > 1:
                 yield _compare(run, last=False)
@@ -152,13 +154,14 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     row without an id has no next document: its last quarter is cut and ``near_next`` is
     zero. Of rows with equal ids, each but the last is followed by another of them.
     """
+    return keyed_fingerprints(docs).drop("text_key")
+
+
+def keyed_fingerprints(docs: DataFrame) -> DataFrame:
+    """``fingerprint_documents`` with a hash of each text, ``text_key``."""
     schema = (
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+        "doc_id long, text_key long, n_chars long, edited_sha256 string, fingerprint string, "
         "edited_fingerprint string, near_edited double, near_next double"
     )
-    return with_next_document(docs.select("doc_id", "text")).mapInArrow(_compare_all, schema)
-
-
-def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text."""
-    return fingerprint_documents(read_documents(spark, data_dir))
+    placed = with_next_document(docs.select("doc_id", "text"))
+    return placed.withColumn("text_key", F.xxhash64("text")).mapInArrow(_compare_all, schema)

@@ -388,11 +388,12 @@ def groups_in_lists(docs: DataFrame, named: DataFrame, postings: DataFrame, shin
     return members.select("doc_id", "text_key", "n", F.coalesce("component", "name").alias("component"))
 
 
-def lowest_ids(members: DataFrame) -> DataFrame:
-    """``members`` with the smallest id of each component, as ``join_similar`` returns them."""
+def lowest_ids(members: DataFrame, *keep: str) -> DataFrame:
+    """``members`` with the smallest id of each component, as ``join_similar`` returns them,
+    and the columns to ``keep``."""
     lowest = members.filter("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return members.join(lowest, "component", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", *keep, F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
