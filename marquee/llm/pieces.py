@@ -15,6 +15,7 @@ and the largest fitting candidate is stored as the backpointer.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -250,6 +251,11 @@ def encode_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, ids array<int>")
 
 
+def _decoded(lists: pa.Array, model: bytes) -> list[str]:
+    first = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int64)])
+    return piece_model(model).decode(lists.flatten().to_numpy(), first)
+
+
 def decode_pieces(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``text`` of every row's ``ids``, with its ``doc_id``.
 
@@ -260,14 +266,25 @@ def decode_pieces(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("ids")
-            first = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int64)])
-            texts = piece_model(model.value).decode(lists.flatten().to_numpy(), first)
+            texts = _decoded(batch.column("ids"), model.value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
 
 
+def with_decoded_digest(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``encoded`` with ``decoded_sha256``, the digest of the text that each row's ``ids`` decode to."""
+    model = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(MODEL_FILE, tokenizer_dir))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = [hashlib.sha256(t.encode()).hexdigest() for t in _decoded(batch.column("ids"), model.value)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())], names=[*batch.schema.names, "decoded_sha256"])
+
+    schema = "doc_id long, n_tokens long, ids array<int>, decoded_sha256 string"
+    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(digest, schema)
+
+
 def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return encode_pieces(read_documents(spark, data_dir))
+    """Piece ids of every document, and a digest of the text that they decode to."""
+    return with_decoded_digest(encode_pieces(read_documents(spark, data_dir)))
