@@ -32,6 +32,7 @@ LEAST_COUNT = 3
 NOISE = 97  # one in so many document and word pairs loses a letter
 # Letters counted together, the most frequent first; a last group takes all others.
 LETTER_GROUPS = ("e", "a", "i", "o", "n", "r", "t", "s", "l", "u", "d", "c", "m", "p", "gq", "bx", "hz", "fvj", "kwy")
+TOP_LEVELS = 8
 SUBTREE_WORDS = 1 << 18
 BLOCK = 1 << 16
 
@@ -256,7 +257,7 @@ def spelling_variants(words: DataFrame) -> DataFrame:
     """
     words = stored(words.select("word", "n"), "words")
     size = words.count()
-    top = min(4 + int(math.log(max(size / SUBTREE_WORDS, 1), 3)), len(LETTER_GROUPS))
+    top = min(TOP_LEVELS + int(math.log(max(size / (16 * SUBTREE_WORDS), 1), 1.5)), len(LETTER_GROUPS))
     copies = words.mapInArrow(_subtrees(top), "subtree long, less long, word string, n long")
     tasks = max(words.sparkSession.sparkContext.defaultParallelism, math.ceil((top + 1) * size / SUBTREE_WORDS))
     found = copies.repartition(tasks, "subtree").mapInArrow(_search(top), "word string, n_near long, form string, form_n long")
