@@ -13,20 +13,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.store import stored
 from marquee.llm.text import read_documents
-from marquee.llm.vocabulary import RANK_FILE, rank_encoder, read_vocabulary
+from marquee.llm.vocabulary import TokenFiles
 
 BLOCK = 4096
 
 
 def token_counts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``n_tokens`` of every row's ``text``; null and empty texts have none."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_vocabulary(RANK_FILE, tokenizer_dir))
+    """``n_tokens`` of every row's ``text``, however long; null and empty texts have none.
+    Repeated rows each get a row, and other columns are ignored."""
+    files = docs.sparkSession.sparkContext.broadcast(TokenFiles.read(tokenizer_dir))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = rank_encoder(ranks.value)
+        encode = files.value.encode
         for frame in frames:
-            yield pd.DataFrame({"n_tokens": [len(encoder.encode_ordinary(text or "")) for text in frame["text"]]})
+            yield pd.DataFrame({"n_tokens": [len(encode(text or "")) for text in frame["text"]]})
 
     return docs.select("text").mapInPandas(count, "n_tokens long")
 
@@ -41,7 +43,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     one block. An empty table gives an empty histogram.
     """
     block = F.floor(F.col("n_tokens") / BLOCK)
-    counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")).withColumn("block", block)
+    counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
+    counts = stored(counts, "lengths").withColumn("block", block)  # texts are encoded once
     tokens = F.col("n_tokens") * F.col("documents")
     totals = counts.groupBy("block").agg(F.sum("documents").alias("block_documents"), F.sum(tokens).alias("block_tokens"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
