@@ -35,6 +35,7 @@ from marquee.llm.text import (
 NGRAM_LIMITS = {4: 0.45, 6: 0.35, 8: 0.30, 10: 0.30}
 # Largest accepted share of characters in lines equal to an earlier line.
 LINE_LIMIT = 0.30
+SLICE = 1 << 20
 MIN_WORDS = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -77,7 +78,7 @@ def _lines(words: Words, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, SLICE):
             words = find_words(part.column("text"))
             chars = characters(words)
             sizes = chars[words.end] - chars[words.start]
