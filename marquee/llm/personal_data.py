@@ -41,16 +41,13 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 LOOSE_EMAIL = re.compile(
-    r"(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?[(\[{<] ?at ?[)\]}>] ?| at |@)[\w-]{1,63}"
-    r"(?:(?: ?[(\[{<] ?dot ?[)\]}>] ?| dot |\.)[\w-]{1,63}){1,8}",
+    r"(?<![\w.%+-])([\w.%+-]++)( ?[(\[{<] ?at ?[)\]}>] ?| at |@)[\w-]++"
+    r"(?:(?: ?[(\[{<] ?dot ?[)\]}>] ?| (dot) |\.)[\w-]++)+",
     re.I | re.A,
 )
-LOOSE_QUAD = re.compile(r"(?<![0-9])[0-9]{1,4}(?:(?: ?[.:,-] ?)[0-9]{1,4}){3,9}(?![0-9])")
-LOOSE_NUMBER = re.compile(r"(?<![0-9])\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,30}(?![0-9])")
-
-# Words that stand before "at" and the name of a site or an hour, but are nobody's address.
-PLAIN_WORDS = ("look", "is", "us", "me", "more", "site", "page", "find", "found", "here", "online", "visit", "it", "out", "see", "shop", "blog", "published", "meeting", "available")
-PLAIN_AT = re.compile(rf"(?:{'|'.join(PLAIN_WORDS)}|[a-z]{{4,}}(?:ed|ing|able|tion|ly)) at ", re.I)
+LOOSE_QUAD = re.compile(r"(?<![0-9])[0-9]{1,4}(?:(?: ?[.:,-] ?)[0-9]{1,4}){3,}+(?![0-9])")
+LOOSE_NUMBER = re.compile(r"(?<![0-9])\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+(?![0-9])")
+NAME_MARK = re.compile(r"[0-9._%+-]")  # what account names have and ordinary words do not
 
 Span = tuple[int, int, int]  # kind, start, end
 Example = tuple[int, str, str, str]  # kind, text before, strict span, text after
@@ -97,8 +94,15 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def loose_spans(text: str) -> list[Span]:
-    """Candidates of every kind; they may overlap each other and the strict spans."""
-    spans = [(0, m.start(), m.end()) for m in LOOSE_EMAIL.finditer(text)]
+    """Candidates of every kind; they may overlap each other and the strict spans.
+
+    In "dinner at mario.com" nothing tells an address from a sentence, so a bare "at" needs
+    a spelled-out "dot" or an account name's digit or mark."""
+    spans = [
+        (0, m.start(), m.end())
+        for m in LOOSE_EMAIL.finditer(text)
+        if m[2].lower() != " at " or m[3] or NAME_MARK.search(m[1])
+    ]
     if DIGIT.search(text):
         spans += [(1, m.start(), m.end()) for m in LOOSE_QUAD.finditer(text)]
         for m in LOOSE_NUMBER.finditer(text):
@@ -139,27 +143,28 @@ def features(text: str, span: Span) -> list[float]:
         before[-1:] in ("=", "#", "$", "/", ".", "_", "v"),
         bool(re.search(r"[a-z] $", before)),
         after[:1] in ("%", ".", ":", "/", "-", "_") and after[1:2].isalnum(),
-        PLAIN_AT.match(piece) is not None,
+        NAME_MARK.search(piece.split(" ")[0]) is not None,
         piece[-2:].isalpha(),
     ]
 
 
-def _rewrites(kind: int, piece: str, pick: np.random.Generator) -> list[tuple[str, bool]]:
-    """Loose forms of a strict span (True) and look-alikes that are not personal data."""
+def _rewrites(kind: int, before: str, piece: str, pick: np.random.Generator) -> list[tuple[str, bool]]:
+    """Loose forms of a strict span (True) and look-alikes that are not personal data. A word
+    that stands ``before`` it in the text takes the place of a name."""
     digits = re.sub(r"[^0-9]", "", piece)
     if kind == 0:
         name, _, host = piece.partition("@")
         spoken = host.replace(".", " dot ")
-        word, letters = str(pick.choice(PLAIN_WORDS)), re.sub("[^A-Za-z]", "", name) or "ann"
+        word = (re.findall("[A-Za-z]+", before) or ["look"])[-1]
+        letters, site = re.sub("[0-9]", "", name) or "ann", re.sub("[0-9]", "", host)
         return [
             (f"{name} (at) {host}", True),
             (f"{name}[at]{host.replace('.', '[dot]')}", True),
             (f"{name} at {spoken}", True),
             (f"{name} (at) {host.replace('.', ' (dot) ')}", True),
             (f"{name} at {host}", True),
-            (f"{letters} at {host}", True),
-            (f"{letters} at {spoken}", True),
-            (f"{word} at {host}", False),
+            (f"{letters} (at) {site}", True),
+            (f"{letters} [at] {site.replace('.', ' [dot] ')}", True),
             (f"{word} at {spoken}", False),
             (f"{name} at {pick.integers(1, 13)}.{pick.integers(10, 60)}", False),
             (f"look at {spoken.split()[0]} dot", False),
@@ -265,7 +270,7 @@ def fit_on_examples(sample: list[Example]) -> SpanModel | None:
     pick = np.random.default_rng(7)
     rows, labels = [], []
     for kind, before, strict, after in sample:
-        for piece, private in _rewrites(kind, strict, pick):
+        for piece, private in _rewrites(kind, before, strict, pick):
             changed = before + piece + after
             place = Cover([(len(before), len(before) + len(piece))])
             for span in loose_spans(changed):
