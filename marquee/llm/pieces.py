@@ -38,10 +38,10 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 WINDOW = 48
 TOGETHER = (6, 10, 16, WINDOW)  # words up to each length advance together
-CACHE_BITS = 21
+CACHE_BITS = 18
 FILTER_BITS = 20
 SLICE = 1 << 20
-KEPT_WORDS = 1 << 18
+KEPT_WORDS = 1 << 17
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 

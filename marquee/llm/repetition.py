@@ -35,7 +35,7 @@ from marquee.llm.text import (
 NGRAM_LIMITS = {4: 0.45, 6: 0.35, 8: 0.30, 10: 0.30}
 # Largest accepted share of characters in lines equal to an earlier line.
 LINE_LIMIT = 0.30
-SLICE = 1 << 20
+SLICE = 1 << 19
 MIN_WORDS = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
