@@ -8,10 +8,10 @@ from marquee.operators.store import keyed_ratings
 from marquee.operators.words import count_words
 
 MOVIE_LINES = [
-    "9001,Lantern Bay (2007),Action|Comedy|Crime",
-    '9002,"Rain on Monday, Sun on Friday (1989)",Comedy|Drama|Fantasy|Romance',
-    "9003,Uphill,Children|Drama",
-    "9004,The Last Ferry (1917),(no genres listed)",
+    '70,"Salt, Sand and Wire (1964)",Western',
+    "71,Kettle Song,Musical|War",
+    "72,Night Tram (1978),(no genres listed)",
+    "73,Glass Orchard (2013),Mystery",
     "1,Harbor (Le Port) (1995),Drama",
     "2,(12) Winters (2009),Drama",
     "3,Meet @ Noon (2001),Comedy",
@@ -30,14 +30,10 @@ def by_offset(df):
 
 def test_compat_parser_keeps_original_quirks(spark):
     got = by_offset(parse_movie_lines_compat(lines_df(spark, MOVIE_LINES)).rows)
-    assert got[0] == ("Lantern Bay ", "2007", "Action|Comedy|Crime")
-    assert got[1] == (
-        ", Rain on Monday,  Sun on Friday ",
-        "1989",
-        "Comedy|Drama|Fantasy|Romance",
-    )
-    assert got[2] == ("Uphill", "", "Children|Drama")
-    assert got[3] == ("The Last Ferry ", "1917", "-")
+    assert got[0] == (", Salt,  Sand and Wire ", "1964", "Western")
+    assert got[1] == ("Kettle Song", "", "Musical|War")
+    assert got[2] == ("Night Tram ", "1978", "-")
+    assert got[3] == ("Glass Orchard ", "2013", "Mystery")
     assert got[4] == ("Harbor ", "Le Port ", "Drama")
     assert got[5] == ("", "12 Winters ", "Drama")
     assert got[6] == ("Meet ", " Noon ", "Comedy")
@@ -47,13 +43,10 @@ def test_compat_parser_keeps_original_quirks(spark):
 
 def test_clean_parser_reads_standard_csv(spark):
     got = by_offset(parse_movie_lines_clean(lines_df(spark, MOVIE_LINES)).rows)
-    assert got[0] == ("Lantern Bay", "2007", "Action|Comedy|Crime")
-    assert got[1] == (
-        "Rain on Monday, Sun on Friday",
-        "1989",
-        "Comedy|Drama|Fantasy|Romance",
-    )
-    assert got[2] == ("Uphill", "", "Children|Drama")
+    assert got[0] == ("Salt, Sand and Wire", "1964", "Western")
+    assert got[1] == ("Kettle Song", "", "Musical|War")
+    assert got[2] == ("Night Tram", "1978", "-")
+    assert got[3] == ("Glass Orchard", "2013", "Mystery")
     assert got[4] == ("Harbor (Le Port)", "1995", "Drama")
     assert got[5] == ("(12) Winters", "2009", "Drama")
     assert got[6] == ("Meet @ Noon", "2001", "Comedy")
