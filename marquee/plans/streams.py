@@ -19,7 +19,7 @@ from marquee.operators.summaries import import_enriched, summarize_by_key
 from marquee.session import run_dir
 from marquee.sources import topics
 from marquee.sources.feeds import stream_feed
-from marquee.streaming import archive, denormalize, ingest, summary
+from marquee.streaming import archive, denormalize, ingest, summary, waiting
 from marquee.streaming import rankings as live_rankings
 from marquee.streaming import words as live_words
 from marquee.streaming.runner import run_bounded, stream_session
@@ -130,6 +130,26 @@ def enrich_live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return denormalize.read_enriched_topic(spark, run.path("enriched-topic"))
 
 
+def arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog and rating lines as one stream, with their time of arrival."""
+    feeds = {"movie": "movie_feed", "rating": "rating_feed"}
+    lines = [
+        stream_feed(spark, data_dir, feed).select(F.lit(kind).alias("kind"), "offset", "ingest_ts", "value")
+        for kind, feed in feeds.items()
+    ]
+    return lines[0].unionByName(lines[1])
+
+
+def waiting_rating_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings that arrived before their movie, published with its fields once it arrived."""
+    spark = stream_session(spark)
+    run = Run(spark, "waiting")
+    waiting.release_waiting(
+        spark, arriving_lines(spark, data_dir), run.path("state"), run.path("released-topic"), run.checkpoint("waiting")
+    )
+    return waiting.read_released(spark, run.path("released-topic"))
+
+
 # --- summaries ---------------------------------------------------------------------------
 
 

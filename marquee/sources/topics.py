@@ -1,9 +1,10 @@
 """Keyed topic transport.
 
 A topic is a folder of Parquet files with the columns ``key BINARY, value STRING,
-seq BIGINT`` under one ``batch_id=<n>`` folder per producing micro-batch. A batch id is
+seq BIGINT, header STRING`` under one ``batch_id=<n>`` folder per producing micro-batch. A batch id is
 published once, so replaying it after a failure leaves the topic unchanged. ``seq`` carries the source record's position (its offset) when there
-is one; within a key, ``(batch_id, seq)`` orders the records.
+is one; within a key, ``(batch_id, seq)`` orders the records. ``header`` is a short text
+beside the value that tells how to read it, or null.
 
 Deployments with a Kafka cluster use :func:`kafka_stream` and :func:`write_kafka`
 instead; they produce and consume the same columns.
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from marquee.sources.storage import ensure_dir, exists, move
 
-TOPIC_FILE_SCHEMA = "key BINARY, value STRING, seq BIGINT, batch_id BIGINT"
+TOPIC_FILE_SCHEMA = "key BINARY, value STRING, seq BIGINT, header STRING, batch_id BIGINT"
 
 
 def write_batch(records: DataFrame, path: str, batch_id: int) -> None:
-    """Publish one micro-batch of ``key, value, seq`` records, once per batch id.
+    """Publish one micro-batch of ``key, value, seq`` records, with a ``header`` if they have
+    one, once per batch id.
 
     The batch is written to a hidden folder and moved into place in one step, so readers
     see all of it or nothing. A batch id that is already there was published before a
@@ -34,7 +36,8 @@ def write_batch(records: DataFrame, path: str, batch_id: int) -> None:
     if exists(spark, target):
         return
     staging = os.path.join(path, "_staging", uuid.uuid4().hex)
-    records.select("key", "value", F.col("seq").cast("bigint").alias("seq")).write.parquet(staging)
+    header = F.col("header") if "header" in records.columns else F.lit(None).cast("string").alias("header")
+    records.select("key", "value", F.col("seq").cast("bigint").alias("seq"), header).write.parquet(staging)
     if not move(spark, staging, target):
         raise OSError(f"could not publish batch {batch_id} to {path}")
 

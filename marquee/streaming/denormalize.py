@@ -31,6 +31,8 @@ CATALOG_SCHEMA = "movieId BIGINT, title STRING, year STRING, genres STRING, seq
 # as "%8.2f", timestamp 0 and the genres.
 CATALOG_RECORD = r"(?s)^(-?[0-9]+)##(-?[0-9]+)##(.*)##( *-?[0-9]+\.[0-9]{2})##(-?[0-9]+)##(.*)\z"
 TITLE_YEAR_FIELDS = r"(?s)^(.*)##(.*)\z"
+CATALOG_IDS = r"^-?[0-9]+##-?[0-9]+##"
+AFTER_YEAR = len("##    0.00##0##")
 
 
 def catalog_table(path: str) -> KeyedLog:
@@ -46,10 +48,31 @@ def catalog_record(movies: DataFrame) -> Column:
     )
 
 
-def decode_catalog_record(value: Column) -> tuple[Column, Column, Column]:
-    """Title, year and genres of a catalog record. The record has no escaping; a
-    ``##`` inside a title is kept in the title and the year is the last field before
-    the rating."""
+def field_lengths() -> Column:
+    """The header of a catalog record: the lengths of its title and year, which tell where
+    the fields end when they hold or touch a ``#``."""
+    return F.concat_ws(",", F.length("title").cast("string"), F.length("year").cast("string"))
+
+
+def decode_catalog_record(value: Column, header: Column) -> tuple[Column, Column, Column]:
+    """Title, year and genres of a catalog record, exactly as they were parsed.
+
+    Records of other producers have no header; a ``##`` inside a title is then kept in the
+    title, and the year is the last field before the rating."""
+    sizes = F.split(header, ",")
+    size, year_size = (F.get(sizes, i).try_cast("int") for i in (0, 1))
+    start = F.length(F.regexp_extract(value, CATALOG_IDS, 0)) + 1
+    rest = F.lit(2**31 - 1)
+    after = start + size + 2
+    exact = (
+        F.substring(value, start, size),
+        F.substring(value, after, year_size),
+        F.substring(value, after + year_size + AFTER_YEAR, rest),
+    )
+    return tuple(F.when(size.isNotNull(), a).otherwise(b) for a, b in zip(exact, _split_record(value)))
+
+
+def _split_record(value: Column) -> tuple[Column, Column, Column]:
     title_year = F.regexp_extract(value, CATALOG_RECORD, 3)
     title = F.regexp_extract(title_year, TITLE_YEAR_FIELDS, 1)
     year = F.regexp_extract(title_year, TITLE_YEAR_FIELDS, 2)
@@ -75,7 +98,7 @@ def catalog_publish(
         parsed = parse_movie_lines_compat(batch)
         rejected.write(parsed.rejects, batch_id)
         records = parsed.rows.select(
-            long_to_key(F.col("movieId")).alias("key"), catalog_record(parsed.rows).alias("value"), F.col("offset").alias("seq")
+            long_to_key(F.col("movieId")).alias("key"), catalog_record(parsed.rows).alias("value"), F.col("offset").alias("seq"), field_lengths().alias("header")
         )
         topics.write_batch(records, out_topic, batch_id)
         batch.unpersist()
@@ -91,7 +114,7 @@ def maintain_catalog_table(
     stream = topics.stream_topic(spark, catalog_topic)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        title, year, genres = decode_catalog_record(F.col("value"))
+        title, year, genres = decode_catalog_record(F.col("value"), F.col("header"))
         rows = batch.select(
             key_to_long(F.col("key")).alias("movieId"), title.alias("title"), year.alias("year"), genres.alias("genres"), "seq"
         )

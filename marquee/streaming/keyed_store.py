@@ -84,6 +84,11 @@ class KeyedLog:
         order = ["batch_id", self.order] if self.batch_first else [self.order, "batch_id"]
         return latest_by_key(rows, self.key, order)
 
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The latest write per key of all earlier batches, deletions included: what a batch
+        finds, also when it is run again."""
+        return self._latest(spark, upto=batch_id - 1)
+
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per key: its latest write, deletions removed."""
         last = self._latest(spark)

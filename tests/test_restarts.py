@@ -7,6 +7,9 @@ import os
 import pytest
 
 from marquee.functions.codecs import bind_json
+from marquee.operators.movies import parse_movie_lines_compat
+from marquee.plans import streams
+from marquee.schemas import FEEDS
 from marquee.sources import topics
 from marquee.sources.feeds import stream_feed
 from marquee.streaming import denormalize
@@ -46,3 +49,14 @@ def test_continuous_start_keeps_every_rating(spark, sf0001, scratch_dir):
     expected = topics.read_topic(spark, bounded).count()
     assert expected > 0
     assert topics.read_topic(spark, os.path.join(out, "enriched-topic")).count() == expected
+
+
+def test_catalog_table_keeps_titles_exactly(spark, scratch_dir):
+    """Titles and years that hold or touch the record's delimiter."""
+    lines = ["9,Movie (#1) (2000),Drama", "10,A ## B (2001),Drama", "11,End# (#2#),War", "12,Plain (1999),##", "13,#,-"]
+    feed = spark.createDataFrame([(i, None, "f", v) for i, v in enumerate(lines)], FEEDS["movie_feed"])
+    feed.write.parquet(os.path.join(scratch_dir, "movie_feed.parquet"))
+    rows = streams.catalog_latest_table(spark, scratch_dir).collect()
+    parsed = parse_movie_lines_compat(feed).rows.select("movieId", "title", "year", "genres").collect()
+    assert sorted(rows) == sorted(parsed) and len(rows) == len(lines)
+    assert {r["movieId"]: (r["title"], r["year"]) for r in rows}[9] == ("Movie ", "#1 ")
