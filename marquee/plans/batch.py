@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import enrich, movies, rankings, ratings, sketches, store, summaries, words
+from marquee.operators import enrich, movies, rankings, ratings, reports, sketches, store, summaries, words
 from marquee.session import run_dir
 from marquee.sources.feeds import read_feed
 
@@ -265,3 +265,21 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating count, total and average per genre and week of rating time."""
     return rankings.genre_trend(enriched_rows(spark, data_dir).filter(F.col("movieId").isNotNull()))
+
+
+# --- reports --------------------------------------------------------------------------------
+
+
+def rating_cube_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and distinct raters by year rated, genre and release decade, with every subtotal."""
+    return reports.rating_cube(enrich_ratings(spark, data_dir))
+
+
+def trending_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every day, the movies whose ratings rose most against the week before."""
+    return reports.trending_movies(strict_ratings(spark, data_dir, with_arrival=True), clean_catalog(spark, data_dir), n)
+
+
+def user_movie_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the share of the catalog rated and the genres never rated."""
+    return reports.user_movie_coverage(strict_ratings(spark, data_dir), clean_catalog(spark, data_dir))

@@ -10,7 +10,7 @@ from marquee.operators import store
 from marquee.plans import batch
 from marquee.plans.streams import Run
 from marquee.session import shared_dir
-from marquee.sources import files, topics
+from marquee.sources import files, topics, warehouse
 from marquee.sources.catalog import load_catalog
 from marquee.sources.feeds import read_feed
 
@@ -69,3 +69,12 @@ def rating_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = store.merge_rows(existing, updates)
     merged.write.mode("errorifexists").parquet(run.path("store-v1"))
     return spark.read.parquet(run.path("store-v1"))
+
+
+def rating_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating feed loaded into a new warehouse table by month, and read by its name."""
+    run = Run(spark, "warehouse")
+    table = f"ratings_{os.path.basename(run.base).replace('-', '_')}"
+    feed = read_feed(spark, data_dir, "rating_feed", ["offset", "value"])
+    warehouse.load_ratings(spark, feed, table, run.path("ratings"), run.path("rejects"), run.path("scratch"))
+    return spark.table(table).select(*warehouse.VALUES, "rated_at", "month", "is_current")

@@ -9,7 +9,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import recommend, store
+from marquee.operators import recommend, related, store
 from marquee.plans import batch
 from marquee.plans.streams import Run
 from marquee.session import shared_dir
@@ -97,3 +97,8 @@ def recommendations_lookup(spark: SparkSession, data_dir: str, k: int = 5, wante
     rating."""
     scores = training_pairs(spark, data_dir).withColumnRenamed("rating", "score")
     return recommend.top_scored(scores, k, batch.clean_catalog(spark, data_dir), wanted)
+
+
+def related_movies(spark: SparkSession, data_dir: str, min_shared: int = 3, k: int = 10) -> DataFrame:
+    """For every movie, the others liked by the most similar audience."""
+    return related.related_movies(materialized(training_pairs(spark, data_dir)), min_shared, k)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from marquee.plans import batch
+from marquee.plans import batch, exports, models
 from marquee.plans.reference_sql import reference_sql
 from marquee.sources.feeds import feed_path
 from tests.conftest import assert_same_rows
 
 TABLES = ["movie_feed", "rating_feed", "enriched_feed", "summary_feed", "rating_store", "text_feed"]
 JOBS = {name: getattr(batch, name) for name in reference_sql() if hasattr(batch, name)}
+JOBS |= {"related_movies": models.related_movies, "rating_warehouse_load": exports.rating_warehouse_load}
 
 
 @pytest.fixture(scope="module")
