@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.schemas import FEEDS
 from marquee.session import spread
 from marquee.sources.storage import is_folder
+from marquee.sources.topics import KAFKA, kafka_stream
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -34,8 +35,11 @@ def stream_feed(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
 
     A feed is either a folder of files, or one file named ``<name>.parquet`` inside
     ``data_dir``; the file source needs a folder, so a single file is selected with a
-    glob filter on its folder. A missing feed is an error.
+    glob filter on its folder. A missing feed is an error. With ``kafka:<host>:<port>`` for
+    ``data_dir``, the feed is the broker's topic of that name, from its first record on.
     """
+    if data_dir.startswith(KAFKA):
+        return kafka_stream(spark, data_dir[len(KAFKA) :], name, "earliest")
     path = feed_path(data_dir, name)
     reader = spark.readStream.schema(FEEDS[name])
     if max_files_per_trigger:

@@ -35,6 +35,28 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def text_of(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if there is none."""
+    files, place = _located(spark, path)
+    if not files.exists(place):
+        return None
+    stream = files.open(place)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file; an error if it exists."""
+    files, place = _located(spark, path)
+    stream = files.create(place, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a folder in one step; false when that is not possible."""
     files, place = _located(spark, source)

@@ -100,7 +100,7 @@ def catalog_publish(
         records = parsed.rows.select(
             long_to_key(F.col("movieId")).alias("key"), catalog_record(parsed.rows).alias("value"), F.col("offset").alias("seq"), field_lengths().alias("header")
         )
-        topics.write_batch(records, out_topic, batch_id)
+        topics.write_batch(records, out_topic, batch_id, checkpoint)
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(publish)
@@ -169,7 +169,7 @@ def rating_denormalize(
         batch = spread(batch).persist()
         joined, rejects, current = enrich_batch(batch, catalog)
         rejected.write(rejects, batch_id)
-        topics.write_batch(enriched_records(joined), out_topic, batch_id)
+        topics.write_batch(enriched_records(joined), out_topic, batch_id, checkpoint)
         current.unpersist()
         batch.unpersist()
 
@@ -210,7 +210,7 @@ def live_enrichment(
         ratings = batch.filter(F.col("kind") == "rating").select("offset", "value")
         joined, rejects, current = enrich_batch(ratings, catalog)
         rejected.write(rejects.unionByName(movies.rejects), batch_id)
-        topics.write_batch(enriched_records(joined), out_topic, batch_id)
+        topics.write_batch(enriched_records(joined), out_topic, batch_id, checkpoint)
         current.unpersist()
         batch.unpersist()
 
@@ -225,6 +225,7 @@ def denormalize_job(
     rating_topic: str,
     out_dir: str,
     interval: str | None = None,
+    enriched_topic: str | None = None,
 ):
     """One entry point for the denormalizing flow: catalog publishing, the latest-value
     catalog table and the rating stream, all checkpointed under ``out_dir``.
@@ -232,10 +233,11 @@ def denormalize_job(
     With an ``interval`` the three queries run continuously and are returned. Without
     one it is a bounded run, which returns the denormalized topic's path. Either way the
     catalog that has arrived by the start is drained before the first rating is read, so
-    no rating misses a movie that arrived before the run.
+    no rating misses a movie that arrived before the run. ``enriched_topic`` names another
+    place for the result than a folder in ``out_dir``.
     """
     catalog_topic = os.path.join(out_dir, "movies-topic")
-    enriched_topic = os.path.join(out_dir, "enriched-topic")
+    enriched_topic = enriched_topic or os.path.join(out_dir, "enriched-topic")
     table = catalog_table(os.path.join(out_dir, "catalog"))
 
     def ck(name: str) -> str:

@@ -56,7 +56,7 @@ def rating_summary_stream(
     summaries = summarize_by_key(rows)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        topics.write_batch(summary_records(batch), target_topic, batch_id)
+        topics.write_batch(summary_records(batch), target_topic, batch_id, checkpoint + "/summary")
 
     rejected = quarantine(rejects_path)
     summary_writer = summaries.writeStream.outputMode("update").foreachBatch(publish)

@@ -91,7 +91,7 @@ def release_waiting(
         older = older.join(checked_broadcast(new, max_broadcast_bytes), "movieId").select(*names)
         changed = fresh.unionByName(older).persist()
         waiting.write(changed.withColumn("released", F.col("arrived").isNotNull()), batch_id)
-        topics.write_batch(_records(changed.filter(F.col("arrived").isNotNull())), out_topic, batch_id)
+        topics.write_batch(_records(changed.filter(F.col("arrived").isNotNull())), out_topic, batch_id, checkpoint)
         for table in (changed, new, batch):
             table.unpersist()
 

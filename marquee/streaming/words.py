@@ -25,7 +25,7 @@ def word_count_stream(
             F.col("count").cast("string").alias("value"),
             F.lit(None).cast("bigint").alias("seq"),
         )
-        topics.write_batch(records, target_topic, batch_id)
+        topics.write_batch(records, target_topic, batch_id, checkpoint)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return runner.run(writer, checkpoint, interval)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from marquee.functions.codecs import bind_json
 from marquee.operators.movies import parse_movie_lines_compat
@@ -12,7 +13,7 @@ from marquee.plans import streams
 from marquee.schemas import FEEDS
 from marquee.sources import topics
 from marquee.sources.feeds import stream_feed
-from marquee.streaming import denormalize
+from marquee.streaming import denormalize, words
 
 
 def test_missing_feed_is_an_error(spark, scratch_dir):
@@ -60,3 +61,12 @@ def test_catalog_table_keeps_titles_exactly(spark, scratch_dir):
     parsed = parse_movie_lines_compat(feed).rows.select("movieId", "title", "year", "genres").collect()
     assert sorted(rows) == sorted(parsed) and len(rows) == len(lines)
     assert {r["movieId"]: (r["title"], r["year"]) for r in rows}[9] == ("Movie ", "#1 ")
+
+
+def test_another_query_cannot_write_to_a_topic(spark, sf0001, scratch_dir):
+    """Its first batches would be taken for published ones and lost."""
+    topic = os.path.join(scratch_dir, "topic")
+    words.word_count_job(spark, sf0001, "text_feed", topic, os.path.join(scratch_dir, "one"))
+    words.word_count_job(spark, sf0001, "text_feed", topic, os.path.join(scratch_dir, "one"))
+    with pytest.raises(StreamingQueryException, match="another query"):
+        words.word_count_job(spark, sf0001, "text_feed", topic, os.path.join(scratch_dir, "two"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import shutil
 
 import duckdb
 from pyspark.sql import functions as F
@@ -61,7 +62,9 @@ def test_ratings_wait_through_restarts(spark, scratch_dir):
 def test_a_batch_run_again_changes_nothing(spark, scratch_dir):
     folder, state, topic = (os.path.join(scratch_dir, name) for name in ("lines", "state", "topic"))
     add(spark, folder, ("rating", 1, 1, "7,50,4.0,9"), ("movie", 1, 3, "50,Found (2001),Drama"), ("rating", 2, 1, "7,51,4.0,9"))
-    for checkpoint in ("first", "again"):  # a new checkpoint runs batch 0 once more
+    for checkpoint in ("first", "again"):
+        if checkpoint == "again":  # as after a failure: batch 0 was planned, but not committed
+            shutil.copytree(os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "again"), ignore=shutil.ignore_patterns("commits"))
         stream = spark.readStream.schema(LINES).parquet(folder)
         waiting.release_waiting(spark, stream, state, topic, os.path.join(scratch_dir, checkpoint))
         assert [r["offset"] for r in waiting.read_released(spark, topic).collect()] == [1]
