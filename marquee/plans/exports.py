@@ -10,7 +10,7 @@ from marquee.operators import store
 from marquee.plans import batch
 from marquee.plans.streams import Run
 from marquee.session import shared_dir
-from marquee.sources import files, topics, warehouse
+from marquee.sources import files, topics, versions, warehouse
 from marquee.sources.catalog import load_catalog
 from marquee.sources.feeds import read_feed
 
@@ -61,14 +61,20 @@ def rating_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run.path("compacted")).select(*store.STORE_COLUMNS)
 
 
+def merge_into_store(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
+    """Upsert ``updates`` into the store kept in versions under ``table``; the newest write of
+    each row key wins. Readers keep the old version until the new one is complete."""
+    number, existing = versions.current(spark, table)
+    if existing is None:
+        existing = updates.limit(0)
+    return versions.publish(store.merge_rows(existing, updates), table, number)
+
+
 def rating_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the freshly ingested rows into the existing store as a new version."""
-    run = Run(spark, "merge")
-    existing = store.current_rows(read_feed(spark, data_dir, "rating_store"))
-    updates = batch.ingested_store_rows(spark, data_dir)
-    merged = store.merge_rows(existing, updates)
-    merged.write.mode("errorifexists").parquet(run.path("store-v1"))
-    return spark.read.parquet(run.path("store-v1"))
+    """The existing store as a first version, and the freshly ingested rows merged into it."""
+    table = Run(spark, "merge").path("store")
+    versions.publish(store.current_rows(read_feed(spark, data_dir, "rating_store")), table, 0)
+    return merge_into_store(spark, table, batch.ingested_store_rows(spark, data_dir))
 
 
 def rating_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what a folder holds; none if there is no folder."""
+    files, place = _located(spark, path)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(place)) if files.exists(place) else []
+
+
 def text_of(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; None if there is none."""
     files, place = _located(spark, path)
