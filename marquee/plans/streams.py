@@ -219,11 +219,7 @@ def stream_top_genres(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     rows = import_enriched(stream_feed(spark, data_dir, "enriched_feed").select("offset", "key", "value")).rows
     totals = rankings.genre_totals(rows.filter(F.col("movieId").isNotNull()))
     order = [F.col("ratingCount").desc(), F.col("genre").asc()]
-
-    def rank(t: DataFrame) -> DataFrame:
-        return rankings.ranked(t, order, n).select("rank", "genre", "ratingCount", "ratingTotal")
-
-    live_rankings.ranking_stream(spark, totals, rank, run.path("ranking"), run.checkpoint("rank"))
+    live_rankings.growing_ranking_stream(spark, totals, "genre", order, n, run.path("ranking"), run.checkpoint("rank"))
     return live_rankings.current_ranking(spark, run.path("ranking"))
 
 
@@ -232,13 +228,9 @@ def stream_active_user_feed(spark: SparkSession, data_dir: str, since: int = ACT
     spark = stream_session(spark)
     run = Run(spark, "active-users")
     parsed = parse_ratings_strict(stream_feed(spark, data_dir, "rating_feed").select("offset", "value"))
-    activity = rankings.user_activity(parsed.rows, since)
+    activity = rankings.user_activity(parsed.rows, since).select("userId", "ratingCount", "lastTimestamp")
     order = [F.col("ratingCount").desc(), F.col("userId").asc()]
-
-    def rank(t: DataFrame) -> DataFrame:
-        return rankings.ranked(t, order, n).select("rank", "userId", "ratingCount", "lastTimestamp")
-
-    live_rankings.ranking_stream(spark, activity, rank, run.path("ranking"), run.checkpoint("rank"))
+    live_rankings.growing_ranking_stream(spark, activity, "userId", order, n, run.path("ranking"), run.checkpoint("rank"))
     rejected = ingest.quarantine(run.path("rejects"))
     run_bounded(parsed.rejects.writeStream.foreachBatch(lambda b, i: rejected.write(b, i)), run.checkpoint("rejects"))
     return live_rankings.current_ranking(spark, run.path("ranking"))
