@@ -128,6 +128,34 @@ def latest_summaries(changelog: DataFrame) -> DataFrame:
     return last.filter(~F.col("tombstone")).select(F.col("key_id").alias("movieId"), *SUMMARY_OUT[1:])
 
 
+def delivered_once(rows: DataFrame) -> DataFrame:
+    """Denormalized ratings without redelivered copies: of the records of one key with equal
+    user, rating and timestamp (nulls are equal), the one with the highest offset."""
+    last = F.max(F.struct("offset", "year", "title")).alias("_last")
+    once = rows.groupBy("key_id", "userId", "rating", "timestamp").agg(last)
+    return once.select("key_id", "userId", "rating", "timestamp", "_last.*")
+
+
+def summary_corrections(published: DataFrame, true: DataFrame) -> DataFrame:
+    """What to publish so that the ``published`` summaries become the ``true`` ones.
+
+    One row per movie that differs: its true summary, or a ``tombstone`` without other fields
+    when it has none. Totals are equal up to a relative 1e-9, since sums of the same ratings
+    differ with their order. Summaries without a movie id are ignored.
+    """
+    p, t = (df.filter("movieId is not null").select(*SUMMARY_OUT).alias(name) for df, name in ((published, "p"), (true, "t")))
+    same = [F.col(f"p.{name}").eqNullSafe(F.col(f"t.{name}")) for name in SUMMARY_OUT[:-1]]
+    a, b = F.col("p.ratingTotal"), F.col("t.ratingTotal")
+    close = a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+    for one in same:
+        close = close & one
+    return p.join(t, F.col("p.movieId") == F.col("t.movieId"), "full").filter(~close).select(
+        F.coalesce("t.movieId", "p.movieId").alias("movieId"),
+        F.col("t.movieId").isNull().alias("tombstone"),
+        *[F.col(f"t.{name}").alias(name) for name in SUMMARY_OUT[1:]],
+    )
+
+
 def seed_summaries(rows: DataFrame) -> DataFrame:
     """Each rating as a partial summary of its movie: count 1, total = the rating."""
     return rows.select(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.operators import store
+from marquee.operators import store, summaries
 from marquee.plans import batch
 from marquee.plans.streams import Run
 from marquee.session import shared_dir
@@ -53,6 +54,16 @@ def summary_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.read_topic(spark, run.path("topic")).select("key", "value")
 
 
+def summary_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie recounted from the denormalized ratings, and the corrections that the
+    summary topic needs published to it; returns these records, decoded."""
+    topic = Run(spark, "summary-repair").path("topic")
+    true = summaries.summarize_by_key(summaries.delivered_once(batch.keyed_enriched_rows(spark, data_dir)))
+    files.publish_summaries(summaries.summary_corrections(batch.latest_summaries(spark, data_dir), true), topic)
+    sent = summaries.import_summaries(topics.read_topic(spark, topic).select(F.col("seq").alias("offset"), "key", "value")).rows
+    return sent.select(F.col("key_id").alias("movieId"), "tombstone", "year", "title", "ratingCount", "ratingTotal")
+
+
 def rating_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's current rows written as a new table and read back."""
     run = Run(spark, "compaction")

@@ -95,10 +95,14 @@ def import_enriched_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_summaries(summaries: DataFrame, topic_path: str, batch_id: int = 0) -> None:
-    """Keyed summary records: 8-byte big-endian movie id, JSON value with nulls."""
+    """Keyed summary records: 8-byte big-endian movie id, JSON value with nulls. A row marked
+    as ``tombstone``, where there is such a column, is published without a value."""
+    value = to_json_with_nulls(*SUMMARY_OUT)
+    if "tombstone" in summaries.columns:
+        value = F.when(~F.col("tombstone"), value)
     records = summaries.select(
         long_to_key(F.col("movieId")).alias("key"),
-        to_json_with_nulls(*SUMMARY_OUT).alias("value"),
+        value.alias("value"),
         F.lit(None).cast("bigint").alias("seq"),
     )
     topics.write_batch(records, topic_path, batch_id)
