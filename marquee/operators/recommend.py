@@ -3,8 +3,8 @@
 Training ratings are the store's current cells whose user and movie ids are plain
 digits fitting a 32-bit integer and whose rating is finite; repeated ratings of one
 pair are averaged. MLlib's ALS factors the rating matrix in blocks spread over the
-cluster, so a very active user does not land in one task, and top-k recommendation
-works blockwise as well.
+cluster, so a very active user does not land in one task. The best movies and users are
+found exactly, without scoring every pair.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.codecs import is_finite
 from marquee.operators import Parsed, split_parsed
+from marquee.operators.best_matches import best_matches
 from marquee.session import checked_broadcast, shared_dir
 
 PLAIN_DIGITS = r"^[0-9]+\z"
@@ -97,6 +98,16 @@ def score_pairs(model: RatingModel, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _best(model: RatingModel, sources: DataFrame, targets: DataFrame, k: int, names: tuple[str, str]) -> DataFrame:
+    own, other = names
+    return best_matches(sources, targets, k).select(
+        F.col("id").alias(own),
+        F.col("rank").cast("int").alias("rank"),
+        F.col("other").alias(other),
+        (F.col("score") + F.lit(model.mean)).cast("float").alias("score"),
+    )
+
+
 def best_movies_per_user(model: RatingModel, k: int) -> DataFrame:
     """The ``k`` best-scored movies of every user, ranked 1 to ``k``."""
     recs = model.factors.recommendForAllUsers(k)
@@ -110,13 +121,7 @@ def best_movies_per_user(model: RatingModel, k: int) -> DataFrame:
 
 def best_users_per_movie(model: RatingModel, k: int) -> DataFrame:
     """The ``k`` best-scored users of every movie, ranked 1 to ``k``."""
-    recs = model.factors.recommendForAllItems(k)
-    return recs.select("movieId", F.posexplode("recommendations").alias("pos", "rec")).select(
-        F.col("movieId").cast("bigint").alias("movieId"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.userId").cast("bigint").alias("userId"),
-        (F.col("rec.rating") + F.lit(model.mean)).cast("float").alias("score"),
-    )
+    return _best(model, model.factors.itemFactors, model.factors.userFactors, k, ("movieId", "userId"))
 
 
 def holdout_rmse(training: DataFrame, test: DataFrame, **als_params) -> DataFrame:
