@@ -110,13 +110,7 @@ def _best(model: RatingModel, sources: DataFrame, targets: DataFrame, k: int, na
 
 def best_movies_per_user(model: RatingModel, k: int) -> DataFrame:
     """The ``k`` best-scored movies of every user, ranked 1 to ``k``."""
-    recs = model.factors.recommendForAllUsers(k)
-    return recs.select("userId", F.posexplode("recommendations").alias("pos", "rec")).select(
-        F.col("userId").cast("bigint").alias("userId"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.movieId").cast("bigint").alias("movieId"),
-        (F.col("rec.rating") + F.lit(model.mean)).cast("float").alias("score"),
-    )
+    return _best(model, model.factors.userFactors, model.factors.itemFactors, k, ("userId", "movieId"))
 
 
 def best_users_per_movie(model: RatingModel, k: int) -> DataFrame:
