@@ -28,6 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(place).isDirectory()
 
 
+def local_folder(spark: SparkSession, path: str) -> str | None:
+    """``path`` as tasks open it on a disk that all machines share; None on other storage."""
+    files, place = _located(spark, path)
+    return place.toUri().getPath() if files.getUri().getScheme() == "file" else None
+
+
 def ensure_dir(spark: SparkSession, path: str) -> str:
     """Create a folder if needed, and return its path."""
     files, place = _located(spark, path)
