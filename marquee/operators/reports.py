@@ -17,14 +17,18 @@ def distinct_genres(genres: Column) -> Column:
     return F.coalesce(F.array_distinct(parts), F.array().cast("array<string>"))
 
 
-def rating_cube(rows: DataFrame) -> DataFrame:
+def rating_cube(rows: DataFrame, parts: int | None = None) -> DataFrame:
     """Ratings, their total and their distinct raters by year rated, genre and decade of
     release, with every subtotal; null marks a dimension that is totalled.
 
     A rating counts in the row of each of its movie's genres, but once where genres are
     totalled. Ratings are first added up per user and cell, so users are counted exactly
-    without keeping sets of them, and subtotals are made from those far fewer rows.
+    without keeping sets of them, and subtotals are made from those far fewer rows. With
+    ``parts``, users are dealt to that many tasks first, each of which does both steps for
+    its own; what a task holds then depends on the ratings in a part, not on their total.
     """
+    if parts:
+        rows = rows.select("userId", "rating", "timestamp", "year", "genres").repartition(parts, "userId")
     genres = distinct_genres(F.col("genres"))
     named = F.when(F.size(genres) > 0, genres).otherwise(F.array(F.lit("-")))
     cells = rows.select(

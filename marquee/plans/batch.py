@@ -15,6 +15,7 @@ from marquee.sources.feeds import read_feed
 
 ACTIVE_SINCE = 1772323200  # 2026-03-01 00:00:00 UTC, epoch seconds
 SUMMARY_AS_OF = "2026-02-15 00:00:00"
+CUBE_PART_RATINGS = 100_000
 
 
 # --- parsing ---------------------------------------------------------------------------
@@ -272,7 +273,8 @@ def genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_cube_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and distinct raters by year rated, genre and release decade, with every subtotal."""
-    return reports.rating_cube(enrich_ratings(spark, data_dir))
+    parts = -(-read_feed(spark, data_dir, "rating_feed").count() // CUBE_PART_RATINGS)
+    return reports.rating_cube(enrich_ratings(spark, data_dir), max(parts, spark.sparkContext.defaultParallelism))
 
 
 def trending_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
