@@ -22,9 +22,11 @@ from marquee.sources.feeds import stream_feed
 from marquee.streaming import archive, denormalize, ingest, summary, waiting
 from marquee.streaming import rankings as live_rankings
 from marquee.streaming import words as live_words
+from marquee.streaming.keyed_store import KeyedLog
 from marquee.streaming.runner import run_bounded, stream_session
 
 ACTIVE_SINCE = 1772323200  # 2026-03-01 00:00:00 UTC, epoch seconds
+PART_ROWS = 200_000
 
 
 class Run:
@@ -43,11 +45,20 @@ class Run:
 # --- keyed rating store ------------------------------------------------------------------
 
 
+def size_shuffles(spark: SparkSession, log: KeyedLog) -> None:
+    """Let the job's own session shuffle ``log`` in parts of bounded size. Its streams, now
+    finished, had one part per core."""
+    parts = -(-log.log(spark).count() // PART_ROWS)
+    if parts > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+
+
 def rating_stream_ingest(spark: SparkSession, data_dir: str, with_movie: bool = True) -> DataFrame:
     """The keyed store after streaming the whole rating feed through the ingest."""
     spark = stream_session(spark)
     run = Run(spark, "rating-ingest")
     ingest.rating_ingest(spark, data_dir, "rating_feed", None, run.path("store"), run.checkpoint("ingest"), with_movie)
+    size_shuffles(spark, ingest.rating_store(run.path("store")))
     return ingest.store_rows(spark, run.path("store"))
 
 
@@ -74,8 +85,9 @@ def enriched_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.enriched_rating_ingest(
         spark, data_dir, "rating_feed", table, run.path("store"), run.path("rating-rejects"), run.checkpoint("ingest")
     )
-    current = ingest.enriched_store(run.path("store")).current(spark)
-    return current.select("row_key", "uid", "mid", "rt", "title", "year", "genres")
+    store = ingest.enriched_store(run.path("store"))
+    size_shuffles(spark, store)
+    return store.current(spark).select("row_key", "uid", "mid", "rt", "title", "year", "genres")
 
 
 # --- denormalizing stream ----------------------------------------------------------------

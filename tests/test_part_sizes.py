@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marquee.operators import reports
+from marquee.plans import streams
 from tests.conftest import assert_same_rows
 
 
@@ -20,3 +21,11 @@ def test_cube_deals_users_to_parts(spark):
     assert_same_rows(dealt.collect(), reports.rating_cube(rows).collect())
     plan = dealt._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange hashpartitioning(userId") == 1 and ", 13)" in plan
+
+
+def test_larger_stores_are_read_in_more_parts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(streams, "PART_ROWS", 100)
+    stored = streams.enriched_rating_ingest(spark, sf0001)
+    rows = stored.count()
+    assert int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= rows // 100 > 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
